@@ -150,3 +150,209 @@ def retention_daily_fold(spark: SparkSession, root: str) -> DataFrame:
         days, "run_day", "left_semi")
     empty = spark.createDataFrame([], WIDE_RETENTION_SCHEMA)
     return retention.upsert_wide(empty, sources, order_col="run_day").select(*WIDE_COLUMNS)
+
+
+# --- audits and summaries ----------------------------------------------------
+
+REPORTING_ZONE = "+08:00"
+
+
+def _filing_days(wh: Warehouse) -> DataFrame:
+    from playmetrics.functions.daykeys import filing_key
+    return wh.raw.select(filing_key().alias("date")).distinct()
+
+
+def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per filing day by how many days late (or early) they were filed."""
+    from playmetrics.operators.audits import late_event_audit as audit
+    return audit(Warehouse(spark, root).raw, REPORTING_ZONE)
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows and distinct rows per filing day."""
+    from playmetrics.operators.audits import row_counts as counts
+    return counts(Warehouse(spark, root).raw)
+
+
+def app_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and filing day: raw events, new users, active users, new-user share."""
+    from playmetrics.operators.audits import app_daily_summary as summary
+    wh = Warehouse(spark, root)
+    return summary(wh.raw, wh.events)
+
+
+def version_adoption_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and day, active users on each version and their share."""
+    from playmetrics.operators.audits import version_adoption
+    return version_adoption(Warehouse(spark, root).active_detail)
+
+
+def dau_mau_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Daily over month-to-date active users per app and day."""
+    from playmetrics.operators.audits import dau_mau_ratio as ratio
+    return ratio(Warehouse(spark, root).active_detail)
+
+
+def reinstall_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per app: installers, re-installers and user install days."""
+    from playmetrics.operators.audits import reinstall_counts as counts
+    return counts(Warehouse(spark, root).install_detail)
+
+
+def first_install_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and channel, users whose first install came through that channel."""
+    from playmetrics.operators.audits import first_install_attribution as attribution
+    return attribution(Warehouse(spark, root).install_detail)
+
+
+def dau_by_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users keyed by the event's reporting-zone day."""
+    from playmetrics.operators.audits import dau_by_event_time as by_event
+    return by_event(Warehouse(spark, root).events, REPORTING_ZONE)
+
+
+def approx_dau(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct active users per app and day."""
+    from playmetrics.operators.audits import approx_active_users
+    return approx_active_users(Warehouse(spark, root).events, "day")
+
+
+def approx_wau(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct active users per app and calendar week."""
+    from playmetrics.operators.audits import approx_active_users
+    return approx_active_users(Warehouse(spark, root).events, "week")
+
+
+def approx_mau(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct active users per app and calendar month."""
+    from playmetrics.operators.audits import approx_active_users
+    return approx_active_users(Warehouse(spark, root).events, "month")
+
+
+# --- calendar and time columns ---------------------------------------------
+
+def week_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Each filing day's Monday-to-Sunday week bounds as keys and epoch ms."""
+    from playmetrics.operators.timecols import week_bounds as bounds
+    return bounds(_filing_days(Warehouse(spark, root)), REPORTING_ZONE)
+
+
+def month_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Each filing day's month bounds as keys, display times and epoch ms."""
+    from playmetrics.operators.timecols import month_bounds as bounds
+    return bounds(_filing_days(Warehouse(spark, root)), REPORTING_ZONE)
+
+
+def lookback_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each filing day with the day keys 1-7, 14 and 30 days earlier."""
+    from playmetrics.operators.timecols import lookback_days as lookback
+    return lookback(_filing_days(Warehouse(spark, root)), HORIZONS)
+
+
+def weekday_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday number, names and weekend flag of each filing day."""
+    from playmetrics.operators.timecols import weekday_labels as labels
+    return labels(_filing_days(Warehouse(spark, root)))
+
+
+def profile_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per date style of the device local-time strings."""
+    from playmetrics.operators.timecols import profile_styles
+    return profile_styles(Warehouse(spark, root).raw, "localTime")
+
+
+def _distinct_local_times(wh: Warehouse, keep_null: bool = True) -> DataFrame:
+    df = wh.raw.select(F.col("localTime").alias("local_time"))
+    if not keep_null:
+        df = df.where(F.col("local_time").isNotNull())
+    return df.distinct()
+
+
+def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct device local-time string with its parsed timestamp."""
+    from playmetrics.operators.timecols import parse_column
+    return parse_column(_distinct_local_times(Warehouse(spark, root)), "local_time")
+
+
+def format_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct server time rendered in the fixed display styles."""
+    from playmetrics.operators.timecols import format_instants
+    ts = Warehouse(spark, root).raw.select(F.col("timestamp").alias("ts_ms")).where(
+        F.col("ts_ms").isNotNull()).distinct()
+    return format_instants(ts, "ts_ms", REPORTING_ZONE)
+
+
+def standardize_date_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct member sign-up time rewritten as ``yyyy-MM-dd HH:mm:ss``."""
+    from playmetrics.operators.timecols import standardize
+    times = Warehouse(spark, root).table("member_profiles").select("createtime").distinct()
+    return standardize(times, "createtime", "createtime_std")
+
+
+def shift_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct device local time moved one calendar month later, in its own style."""
+    from playmetrics.operators.timecols import shift_months
+    return shift_months(_distinct_local_times(Warehouse(spark, root), keep_null=False),
+                        "local_time", "shifted", 1)
+
+
+def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct device local time split into calendar fields."""
+    from playmetrics.operators.timecols import calendar_parts as parts
+    return parts(_distinct_local_times(Warehouse(spark, root)), "local_time")
+
+
+def _times(wh: Warehouse) -> DataFrame:
+    return wh.raw.select(F.col("timestamp").alias("ts_ms"), F.col("localTime").alias("local_time"))
+
+
+def interval_days(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days between device local date and server date, per event."""
+    from playmetrics.operators.timecols import interval_days as days
+    return days(_times(Warehouse(spark, root)), "ts_ms", "local_time", REPORTING_ZONE)
+
+
+def elapsed_units(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed days, hours, minutes and seconds from device to server time, per event."""
+    from playmetrics.operators.timecols import elapsed_units as elapsed
+    return elapsed(_times(Warehouse(spark, root)), "ts_ms", "local_time", REPORTING_ZONE)
+
+
+def compare_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Order of device local time and server time, per event."""
+    from playmetrics.operators.timecols import compare_times
+    return compare_times(_times(Warehouse(spark, root)), "ts_ms", "local_time", REPORTING_ZONE)
+
+
+def clock_skew_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per device time zone, how far device clocks stray from server time."""
+    from playmetrics.operators.timecols import clock_skew
+    return clock_skew(Warehouse(spark, root).raw, "timestamp", "localTime", "localTimeZone")
+
+
+# --- member de-duplication ---------------------------------------------------
+
+def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Member rows with exact repeats removed."""
+    return dedup.distinct_rows(Warehouse(spark, root).table("member_profiles"))
+
+
+def dedup_by_columns(spark: SparkSession, root: str) -> DataFrame:
+    """One member row per home region and gender, first by id, name and sign-up time."""
+    members = Warehouse(spark, root).table("member_profiles")
+    return dedup.dedup_by_columns(members, ["live", "gender"], ["useid", "name", "createtime"])
+
+
+def dedup_demo_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Member rows before and after removing repeats, and distinct (live, gender) pairs.
+
+    One pass: rows are first reduced to distinct values with their multiplicity,
+    then every figure is a sum or count over that reduced set.
+    """
+    members = Warehouse(spark, root).table("member_profiles")
+    per_row = members.groupBy(*members.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.agg(
+        F.sum("_n").cast("long").alias("total_rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        # A struct is never NULL, so NULL fields count as values here.
+        F.count_distinct(F.struct("live", "gender")).cast("long").alias("distinct_live_gender"))

@@ -137,3 +137,36 @@ def filing_range_predicate(first: date, last: date,
     for t in terms[1:]:
         pred = pred | t
     return pred
+
+
+def filing_days_predicate(days, year="year", month="month", day="day") -> Column:
+    """Predicate selecting the filing directories of an arbitrary set of days,
+    written as one range term per run of consecutive days."""
+    ordered = sorted(set(days))
+    if not ordered:
+        return F.lit(False)
+    runs, start, prev = [], ordered[0], ordered[0]
+    for d in ordered[1:]:
+        if d != prev + timedelta(days=1):
+            runs.append((start, prev))
+            start = d
+        prev = d
+    runs.append((start, prev))
+    pred = None
+    for a, b in runs:
+        term = filing_range_predicate(a, b, year, month, day)
+        pred = term if pred is None else pred | term
+    return pred
+
+
+def week_monday(d: date) -> date:
+    return d - timedelta(days=d.weekday())
+
+
+def month_first(d: date) -> date:
+    return d.replace(day=1)
+
+
+def month_last(d: date) -> date:
+    nxt = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return nxt - timedelta(days=1)

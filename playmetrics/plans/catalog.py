@@ -356,3 +356,87 @@ def dedup_demo_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
         # A struct is never NULL, so NULL fields count as values here.
         F.count_distinct(F.struct("live", "gender")).cast("long").alias("distinct_live_gender"))
+
+
+# --- daily job, backfills and re-runs ---------------------------------------------
+
+def _raw_path(root: str) -> str:
+    from playmetrics.sources.tables import table_path
+    return table_path(root, "game_events")
+
+
+def _stores(spark: SparkSession, name: str, root: str):
+    from playmetrics.plans.daily import Stores
+    from playmetrics.sources.tables import table_path
+    from playmetrics.sources.workspace import job_folder
+    return Stores.under(spark, job_folder(spark, name), table_path(root, "retention_store"))
+
+
+def daily_report_run(spark: SparkSession, root: str, day: int = 20260315) -> DataFrame:
+    """The daily job for one filing day: detail, DNU, DAU, WAU, MAU and retention."""
+    from playmetrics.plans.daily import run_day
+    return run_day(spark, _raw_path(root), _stores(spark, "daily", root), day)
+
+
+def validate_request(spark: SparkSession, root: str, request_id: int):
+    """(first, last) days of a run request, or ValueError naming the request."""
+    from datetime import timedelta
+    from playmetrics.functions.daykeys import parse_day_key
+    rows = Warehouse(spark, root).table("run_requests").where(
+        F.col("request_id") == request_id).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"run request {request_id}: not found or not unique")
+    req = rows[0]
+    try:
+        first = parse_day_key(req["start_day"])
+    except ValueError as err:
+        raise ValueError(f"run request {request_id}: bad start_day {req['start_day']!r}") from err
+    count = req["day_count"]
+    if count is None or count < 0:
+        raise ValueError(f"run request {request_id}: bad day_count {count!r}")
+    return first, first + timedelta(days=int(count))
+
+
+def backfill_reports(spark: SparkSession, root: str, request_id: int = 7300000000) -> DataFrame:
+    """Validate a run request and compute every report for its day range in one pass."""
+    from playmetrics.plans.daily import backfill
+    first, last = validate_request(spark, root, request_id)
+    return backfill(spark, _raw_path(root), _stores(spark, "backfill", root), first, last)
+
+
+def resume_backfill(spark: SparkSession, root: str, request_id: int = 7300000000) -> DataFrame:
+    """A ledgered backfill that is stopped after its staging step and restarted.
+
+    The restart skips the finished step and completes the rest; the result and
+    the stores equal those of one uninterrupted run.
+    """
+    from playmetrics.plans.daily import StopRequested, backfill
+    from playmetrics.sources.workspace import job_folder
+    first, last = validate_request(spark, root, request_id)
+    stores = _stores(spark, "resume", root)
+    ledger = job_folder(spark, f"ledger-{request_id}")
+    try:
+        backfill(spark, _raw_path(root), stores, first, last, ledger=ledger, stop_after="detail")
+    except StopRequested:
+        pass
+    return backfill(spark, _raw_path(root), stores, first, last, ledger=ledger)
+
+
+def rerun_corrected_day(spark: SparkSession, root: str, day: int = 20260320) -> DataFrame:
+    """Re-run one filing day over the whole log, refreshing everything it affects."""
+    from playmetrics.plans.daily import rerun_day
+    return rerun_day(spark, _raw_path(root), _stores(spark, "rerun", root), day)
+
+
+def backfill_day_loop(spark: SparkSession, root: str, first: int = 20260301,
+                      last: int = 20260430) -> DataFrame:
+    """Final published content of running the daily job on each day of a range in order.
+
+    Computed in one set-based pass: DNU, DAU and retention are the same as the
+    per-day runs; each week and month is counted over its filing days up to the
+    range's last day, as its last daily run in the range left it.
+    """
+    from playmetrics.functions.daykeys import parse_day_key
+    from playmetrics.plans.daily import backfill
+    return backfill(spark, _raw_path(root), _stores(spark, "day-loop", root),
+                    parse_day_key(first), parse_day_key(last), periods_up_to_last=True)

@@ -35,6 +35,13 @@ class DetailTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
             f"PARTITIONED BY (`{self.partition_column}`) LOCATION '{self.path}'")
 
+    def stored_days(self) -> set[int]:
+        """Day keys that have a partition folder (possibly emptied by a re-run)."""
+        from playmetrics.sources.files import list_names
+        prefix = f"{self.partition_column}="
+        return {int(n[len(prefix):]) for n in list_names(self.spark, self.path)
+                if n.startswith(prefix) and n[len(prefix):].isdigit()}
+
     def read(self) -> DataFrame:
         """The whole table; filters on the partition column prune day folders."""
         try:
@@ -60,14 +67,16 @@ class DetailTable:
         try:
             present = {r[0] for r in data.select(self.partition_column).distinct().collect()}
             self._write(data)
-            empty = [d for d in days if d not in present]
+            stored = self.stored_days()
+            empty = [d for d in days if d not in present and d in stored]
             if empty:
                 self._register()
-                select_cols = ", ".join(f"`{c}`" for c in cols if c != self.partition_column)
+                nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                                    for f in self.schema.fields if f.name != self.partition_column)
                 for d in empty:
                     self.spark.sql(
                         f"INSERT OVERWRITE {self.name} PARTITION (`{self.partition_column}` = {d}) "
-                        f"SELECT {select_cols} FROM {self.name} WHERE false")
+                        f"SELECT {nothing} FROM (SELECT 1) WHERE false")
         finally:
             data.unpersist()
 

@@ -1,0 +1,88 @@
+"""Report tables replaced atomically by writing complete new versions.
+
+Each write goes to a new folder ``<root>/version-NNNNNN``.  Spark's job commit
+writes ``_SUCCESS`` only after every file is in place, and readers pick the
+newest version that has it, so a failed or interrupted write is never visible
+and the previous version stays current.  Versions are never deleted by the
+library; pruning old ones is left to the table's owner.
+
+A table may start from a seed (an existing Parquet path) that is read as
+version 0 and never modified.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"^version-(\d{6})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 seed: str | None = None, compression: str = "snappy"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.seed = seed
+        self.compression = compression
+
+    # -- file-system helpers (Hadoop FileSystem, so HDFS / object stores work) --
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+
+    def _versions(self) -> tuple[list[int], list[int]]:
+        """(all version numbers, committed version numbers), ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return [], []
+        every, done = [], []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if not m or not status.isDirectory():
+                continue
+            n = int(m.group(1))
+            every.append(n)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(n)
+        return sorted(every), sorted(done)
+
+    def current_version(self) -> int:
+        """Newest committed version; 0 when only the seed (or nothing) exists."""
+        done = self._versions()[1]
+        return done[-1] if done else 0
+
+    def _path(self, n: int) -> str:
+        return f"{self.root}/version-{n:06d}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        n = self.current_version() if version is None else version
+        cols = [f.name for f in self.schema.fields]
+        if n == 0:
+            if self.seed is None:
+                return self.spark.createDataFrame([], self.schema)
+            return self.spark.read.schema(self.schema).parquet(self.seed).select(*cols)
+        return self.spark.read.schema(self.schema).parquet(self._path(n)).select(*cols)
+
+    def replace(self, df: DataFrame) -> int:
+        """Make ``df`` the table's content in one atomic step; returns the new version.
+
+        ``df`` may be derived from the current version: the new one is written to
+        its own folder first, so nothing is read and overwritten at once.
+        """
+        every = self._versions()[0]
+        n = (every[-1] if every else 0) + 1
+        cols = [f.name for f in self.schema.fields]
+        (df.select(*cols).write.mode("errorifexists")
+         .option("compression", self.compression).parquet(self._path(n)))
+        return n
+
+    def append(self, rows: DataFrame) -> int:
+        """Current content plus ``rows`` (existing rows unchanged, repeats kept)."""
+        cols = [f.name for f in self.schema.fields]
+        return self.replace(self.read().select(*cols).unionByName(rows.select(*cols)))

@@ -440,3 +440,134 @@ def backfill_day_loop(spark: SparkSession, root: str, first: int = 20260301,
     from playmetrics.plans.daily import backfill
     return backfill(spark, _raw_path(root), _stores(spark, "day-loop", root),
                     parse_day_key(first), parse_day_key(last), periods_up_to_last=True)
+
+
+# --- raw store, detail partitions and report stores -----------------------------
+
+def scan_raw_days(spark: SparkSession, root: str, first: int = 20260310,
+                  last: int = 20260316) -> DataFrame:
+    """Raw events of an inclusive range of filing days, read with the declared schema."""
+    from playmetrics.functions.daykeys import parse_day_key
+    from playmetrics.sources.tables import scan_raw_days as scan
+    return scan(spark, _raw_path(root), parse_day_key(first), parse_day_key(last))
+
+
+def validate_raw_events(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined raw rows with the reason; clean rows go on to normalisation.
+
+    Clean rows are written normalised and partitioned by day; quarantined rows
+    are written to their own folder by filing day and returned as read back.
+    """
+    from playmetrics.operators.normalize import split_valid
+    from playmetrics.sources.workspace import job_folder
+    folder = job_folder(spark, "validate")
+    clean, bad = split_valid(Warehouse(spark, root).raw)
+    (normalize_events_of(clean).hint("rebalance", "date").write.mode("errorifexists")
+     .partitionBy("date").parquet(f"{folder}/events"))
+    (bad.hint("rebalance", "year", "month", "day").write.mode("errorifexists")
+     .partitionBy("year", "month", "day").parquet(f"{folder}/quarantine"))
+    return (spark.read.parquet(f"{folder}/quarantine")
+            .select("udid", "appId", "actionType", "timestamp", "year", "month", "day", "reason"))
+
+
+def normalize_events_of(raw: DataFrame) -> DataFrame:
+    from playmetrics.operators.normalize import normalize_events as normalize
+    return normalize(raw)
+
+
+def dedup_raw_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events without client resends, written back by filing day."""
+    from playmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
+    from playmetrics.sources.raw_store import write_raw_days as write
+    from playmetrics.sources.workspace import job_folder
+    target = job_folder(spark, "dedup-raw") + "/raw"
+    write(spark, dedup.distinct_rows(Warehouse(spark, root).raw), target)
+    return spark.read.schema(RAW_SCHEMA).parquet(target).select(*RAW_COLUMNS)
+
+
+def write_raw_days(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events written one folder per filing day into an empty target, read back."""
+    from playmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
+    from playmetrics.sources.raw_store import write_raw_days as write
+    from playmetrics.sources.workspace import job_folder
+    target = job_folder(spark, "raw-days") + "/raw"
+    write(spark, Warehouse(spark, root).raw, target)
+    return spark.read.schema(RAW_SCHEMA).parquet(target).select(*RAW_COLUMNS)
+
+
+def overwrite_day_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Install detail for every day, then days 10-16 March and 1 May replaced by activity detail."""
+    from playmetrics.sources.detail import DetailTable
+    from playmetrics.sources.workspace import job_folder
+    wh = Warehouse(spark, root)
+    table = DetailTable(spark, job_folder(spark, "overwrite-days") + "/detail")
+    table.replace(wh.install_detail)
+    days = list(range(20260310, 20260317)) + [20260501]
+    table.replace(wh.active_detail, days=days)
+    return table.read()
+
+
+def _dau_store(spark: SparkSession, root: str):
+    from playmetrics.schema import ACTIVE_REPORT_SCHEMA
+    from playmetrics.sources.report_store import ParquetReportStore
+    from playmetrics.sources.tables import table_path
+    from playmetrics.sources.versioned import VersionedTable
+    from playmetrics.sources.workspace import job_folder
+    return ParquetReportStore(VersionedTable(spark, job_folder(spark, "dau-store") + "/dau",
+                                             ACTIVE_REPORT_SCHEMA, seed=table_path(root, "dau_store")))
+
+
+def scan_report_store(spark: SparkSession, root: str) -> DataFrame:
+    """The whole published DAU report table."""
+    return _dau_store(spark, root).scan()
+
+
+def query_report_store(spark: SparkSession, root: str, app: str = "PX345",
+                       first: int = 20260301, last: int = 20260307) -> DataFrame:
+    """Published DAU rows of one app and date range, filtered at the source."""
+    return _dau_store(spark, root).query(app, first, last)
+
+
+def append_reports(spark: SparkSession, root: str, first: int = 20260320,
+                   last: int = 20260325) -> DataFrame:
+    """The DAU report table after appending recomputed rows of a date range."""
+    store = _dau_store(spark, root)
+    new_rows = Warehouse(spark, root).active_users("day").where(F.col("date").between(first, last))
+    version = store.append(new_rows)
+    return store.table.read(version)
+
+
+def replace_report_period(spark: SparkSession, root: str, first: int = 20260320,
+                          last: int = 20260325) -> DataFrame:
+    """The DAU report table after atomically replacing a period with recomputed rows."""
+    store = _dau_store(spark, root)
+    new_rows = Warehouse(spark, root).active_users("day")
+    version = store.replace_period(new_rows, first, last)
+    return store.table.read(version)
+
+
+def _retention_store(spark: SparkSession, root: str):
+    from playmetrics.sources.tables import table_path
+    from playmetrics.sources.versioned import VersionedTable
+    from playmetrics.sources.workspace import job_folder
+    return VersionedTable(spark, job_folder(spark, "retention-store") + "/retention",
+                          WIDE_RETENTION_SCHEMA, seed=table_path(root, "retention_store"))
+
+
+def retention_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored wide retention table after replacing every cohort dated in the log."""
+    from playmetrics.operators.retention import merge_recomputed
+    wh = Warehouse(spark, root)
+    store = _retention_store(spark, root)
+    recomputed = retention.retention_wide(wh.install_detail, wh.active_detail)
+    version = store.replace(merge_recomputed(store.read(), recomputed, _filing_days(wh)))
+    return store.read(version)
+
+
+def upsert_retention_rows(spark: SparkSession, root: str, day: int = 20260310) -> DataFrame:
+    """The stored wide retention table after upserting one activity day's retention."""
+    wh = Warehouse(spark, root)
+    store = _retention_store(spark, root)
+    source = retention.retention_for_day(wh.install_detail, wh.active_detail, wh.dnu, day)
+    version = store.replace(retention.upsert_wide(store.read(), source).select(*WIDE_COLUMNS))
+    return store.read(version)

@@ -571,3 +571,67 @@ def upsert_retention_rows(spark: SparkSession, root: str, day: int = 20260310) -
     source = retention.retention_for_day(wh.install_detail, wh.active_detail, wh.dnu, day)
     version = store.replace(retention.upsert_wide(store.read(), source).select(*WIDE_COLUMNS))
     return store.read(version)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def _stream_source(root: str) -> str:
+    """The raw table as a streaming file source (a glob also matches a single file)."""
+    from playmetrics.sources.tables import table_path
+    return table_path(root, "game_events") + "*"
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def streaming_raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Clean raw store filled by the streaming ingest, read back once all input arrived."""
+    from playmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
+    from playmetrics.sources.workspace import job_folder
+    from playmetrics.streaming.ingest import start_ingest
+    folder = job_folder(spark, "stream-ingest")
+    _await(*start_ingest(spark, _stream_source(root), f"{folder}/clean", f"{folder}/quarantine",
+                         f"{folder}/checkpoint"))
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/clean").select(*RAW_COLUMNS)
+
+
+def streaming_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine sink of the event stream, read back once all input arrived."""
+    from playmetrics.sources.workspace import job_folder
+    from playmetrics.streaming.ingest import start_quarantine
+    folder = job_folder(spark, "stream-quarantine")
+    _await(start_quarantine(spark, _stream_source(root), f"{folder}/quarantine", f"{folder}/checkpoint"))
+    return (spark.read.parquet(f"{folder}/quarantine")
+            .select("udid", "appId", "actionType", "timestamp", "year", "month", "day", "reason"))
+
+
+def _incremental(spark: SparkSession, root: str, name: str, outputs):
+    from playmetrics.sources.workspace import job_folder
+    from playmetrics.streaming.incremental import IncrementalStores, run_incremental
+    folder = job_folder(spark, name)
+    stores = IncrementalStores(spark, f"{folder}/tables", outputs=outputs)
+    _await(run_incremental(spark, _stream_source(root), stores, f"{folder}/checkpoint"))
+    return stores
+
+
+def streaming_install_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Install detail maintained from the event stream."""
+    return _incremental(spark, root, "stream-install", ()).install.read()
+
+
+def streaming_dnu(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new users kept current from the event stream."""
+    return _incremental(spark, root, "stream-dnu", ("dnu",)).dnu.read()
+
+
+def streaming_dau(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users kept current from the event stream."""
+    return _incremental(spark, root, "stream-dau", ("dau",)).dau.read()
+
+
+def streaming_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Wide retention kept current from the event stream."""
+    return _incremental(spark, root, "stream-retention", ("retention",)).retention.read().select(
+        *WIDE_COLUMNS)

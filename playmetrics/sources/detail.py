@@ -45,7 +45,8 @@ class DetailTable:
     def read(self) -> DataFrame:
         """The whole table; filters on the partition column prune day folders."""
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return (self.spark.read.schema(self.schema).parquet(self.path)
+                    .select(*[f.name for f in self.schema.fields]))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
-_EPOCH = F.lit(date(1970, 1, 1))
 
 
 def zone_offset_seconds(zone: str) -> int:
@@ -74,7 +73,7 @@ def epoch_ms_to_local_date(ts_ms: Column | str, zone: str) -> Column:
     """Calendar date of an epoch-millisecond instant in a fixed-offset zone."""
     c = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
     off = zone_offset_seconds(zone) * 1000
-    return F.date_add(_EPOCH, F.floor((c + off) / MS_PER_DAY).cast("int"))
+    return F.date_add(F.lit(date(1970, 1, 1)), F.floor((c + off) / MS_PER_DAY).cast("int"))
 
 
 def epoch_ms_to_wall_seconds(ts_ms: Column | str, zone: str) -> Column:

@@ -635,3 +635,17 @@ def streaming_retention(spark: SparkSession, root: str) -> DataFrame:
     """Wide retention kept current from the event stream."""
     return _incremental(spark, root, "stream-retention", ("retention",)).retention.read().select(
         *WIDE_COLUMNS)
+
+
+def generate_raw_log(spark: SparkSession, root: str, start: int = 20260301, days: int = 32,
+                     rows_per_day: int = 1000, seed: int = 7) -> DataFrame:
+    """A synthetic raw log drawn from the real log's values, written one folder per day."""
+    from playmetrics.functions.daykeys import parse_day_key
+    from playmetrics.operators.synth import OUTPUT_COLUMNS, generate_raw_log as generate, value_domains
+    from playmetrics.sources.raw_store import write_raw_days as write
+    from playmetrics.sources.workspace import job_folder
+    domains = value_domains(Warehouse(spark, root).raw)
+    log = generate(spark, domains, parse_day_key(start), days, rows_per_day, seed)
+    target = job_folder(spark, "synthetic-log") + "/raw"
+    write(spark, log, target)
+    return spark.read.parquet(target).select(*OUTPUT_COLUMNS)

@@ -88,6 +88,16 @@ def detect_style(text: Column | str) -> Column:
             .otherwise(F.lit(NOT_A_DATE)))
 
 
+def with_parsed(df, column: str, ts: str = "_ts", style: str = "_style"):
+    """Add the parsed timestamp and the style name of a text column, each computed
+    once per row (later expressions refer to these columns instead of re-parsing)."""
+    c = F.col(column)
+    parsed = df.withColumn(ts, parse_styled(c))
+    return parsed.withColumn(style, F.when(c.isNull(), F.lit(None).cast("string"))
+                             .when(F.col(ts).isNotNull(), _shape(c))
+                             .otherwise(F.lit(NOT_A_DATE)))
+
+
 def render_in_style(ts: Column, style: Column) -> Column:
     """Render a timestamp in the zero-padded pattern of the named style."""
     expr = None

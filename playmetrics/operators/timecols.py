@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmetrics.functions.daykeys import (date_to_key, day_end_ms, day_start_ms,
                                            epoch_ms_to_local_date, epoch_ms_to_wall_seconds,
                                            key_to_date)
-from playmetrics.functions.timestyles import (DISPLAY_PATTERNS, detect_style, gmt_offset_seconds,
-                                              has_seconds, parse_styled, render_in_style)
+from playmetrics.functions.timestyles import (DISPLAY_PATTERNS, gmt_offset_seconds, has_seconds,
+                                              parse_styled, render_in_style, with_parsed)
 
 # Weekday labels, Monday first: Chinese, English and short names.
 WEEKDAY_CN = ["星期一", "星期二", "星期三", "星期四", "星期五", "星期六", "星期日"]
@@ -65,7 +65,7 @@ def weekday_labels(days: DataFrame, key: str = "date") -> DataFrame:
 
 def profile_styles(df: DataFrame, column: str) -> DataFrame:
     """Rows per detected style of a text column (``NONE`` = not a date, NULL = NULL)."""
-    return df.groupBy(detect_style(column).alias("style")).agg(
+    return with_parsed(df.select(column), column).groupBy(F.col("_style").alias("style")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"))
 
 
@@ -80,14 +80,15 @@ def standardize(df: DataFrame, column: str, out: str, pattern: str = "yyyy-MM-dd
 
 def shift_months(df: DataFrame, column: str, out: str, months: int = 1) -> DataFrame:
     """Shift a styled text column by calendar months, clamping to month ends, keeping its style."""
-    ts = parse_styled(column)
-    shifted = F.timestamp_add("MONTH", F.lit(months), ts)
-    return df.withColumn(out, F.when(ts.isNotNull(), render_in_style(shifted, detect_style(column))))
+    parsed = with_parsed(df, column)
+    shifted = F.timestamp_add("MONTH", F.lit(months), F.col("_ts"))
+    return parsed.withColumn(out, F.when(F.col("_ts").isNotNull(), render_in_style(shifted, F.col("_style")))
+                             ).drop("_ts", "_style")
 
 
 def calendar_parts(df: DataFrame, column: str) -> DataFrame:
-    ts = parse_styled(column)
-    return df.select(
+    ts = F.col("_ts")
+    return with_parsed(df, column).select(
         F.col(column).alias("local_time"),
         F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
         F.hour(ts).alias("hour"), F.minute(ts).alias("minute"), F.second(ts).alias("second"),
@@ -104,8 +105,8 @@ def format_instants(df: DataFrame, ts_ms: str, zone: str) -> DataFrame:
 def interval_days(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame:
     """Absolute calendar days between the device's local date and the server date."""
     server = epoch_ms_to_local_date(ts_ms, zone)
-    local_d = parse_styled(local).cast("date")
-    return df.select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
+    local_d = F.col("_ts").cast("date")
+    return with_parsed(df, local).select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
                      F.abs(F.datediff(server, local_d)).cast("int").alias("interval_days"))
 
 
@@ -115,31 +116,31 @@ ELAPSED_UNITS = (("days", 86400), ("hours", 3600), ("minutes", 60), ("seconds",
 def elapsed_units(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame:
     """``floor(elapsed / unit) + 1`` from device local time to server time, where positive."""
     to = epoch_ms_to_wall_seconds(ts_ms, zone)
-    frm = parse_styled(local)
-    secs = F.timestamp_diff("SECOND", frm, to)
-    return df.select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
+    secs = F.col("_secs")
+    return with_parsed(df, local).withColumn("_secs", F.timestamp_diff("SECOND", F.col("_ts"), to)).select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
                      *[F.when(secs > 0, F.floor(secs / unit) + 1).cast("long").alias(f"elapsed_{name}")
                        for name, unit in ELAPSED_UNITS])
 
 
 def compare_times(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame:
     """1, 0 or -1 as the device local time is later than, equal to or earlier than server time."""
-    a = parse_styled(local)
+    a = F.col("_ts")
     b = epoch_ms_to_wall_seconds(ts_ms, zone)
-    return df.select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
+    return with_parsed(df, local).select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
                      F.when(a > b, 1).when(a < b, -1).when(a == b, 0).cast("int").alias("cmp"))
 
 
 def clock_skew(df: DataFrame, ts_ms: str, local: str, zone_col: str) -> DataFrame:
     """Per device zone, how far parsed device clocks are from server time."""
     off = gmt_offset_seconds(zone_col)
-    local_ts = parse_styled(local)
     expected = F.timestamp_add("SECOND", F.floor(F.col(ts_ms) / 1000) + off,
                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    expected = F.when(has_seconds(detect_style(local)), expected).otherwise(
+    expected = F.when(has_seconds(F.col("_style")), expected).otherwise(
         F.date_trunc("minute", expected))
-    skew = F.abs(F.timestamp_diff("SECOND", expected, local_ts))
-    return df.groupBy(F.col(zone_col).alias("zone")).agg(
+    skewed = (with_parsed(df.select(ts_ms, local, zone_col), local)
+              .withColumn("_skew", F.abs(F.timestamp_diff("SECOND", expected, F.col("_ts")))))
+    skew = F.col("_skew")
+    return skewed.groupBy(F.col(zone_col).alias("zone")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count(F.when(skew.isNull(), 1)).cast("long").alias("unparsed"),
         F.count(F.when(skew <= 60, 1)).cast("long").alias("skew_le_60s"),

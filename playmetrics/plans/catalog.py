@@ -87,39 +87,39 @@ def mau(spark: SparkSession, root: str) -> DataFrame:
 def cohort_returners(spark: SparkSession, root: str) -> DataFrame:
     """Installers active again exactly N days after installing."""
     wh = Warehouse(spark, root)
-    return retention.cohort_returners(wh.install_detail, wh.active_detail).select(
+    return retention.cohort_returners(wh.install_detail, wh.active_keys).select(
         "udid", "app_id", "date", "horizon", "return_date")
 
 
 def retained_day_n(spark: SparkSession, root: str) -> DataFrame:
     """Returning users per cohort and horizon, by install-row dimensions."""
     wh = Warehouse(spark, root)
-    return retention.retained_day_n(retention.cohort_returners(wh.install_detail, wh.active_detail))
+    return retention.retained_day_n(retention.cohort_returners(wh.install_detail, wh.active_keys))
 
 
 def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
     """Retained counts with their cohort size, dimensions matched NULL-safely."""
     wh = Warehouse(spark, root)
-    return retention.retention_long(wh.install_detail, wh.active_detail, wh.dnu)
+    return retention.retention_long(wh.install_detail, wh.active_keys, wh.dnu)
 
 
 def retention_for_day(spark: SparkSession, root: str, day: int = 20260401) -> DataFrame:
     """The nine earlier cohorts' sizes and returners on one activity day."""
     wh = Warehouse(spark, root)
-    return retention.retention_for_day(wh.install_detail, wh.active_detail, wh.dnu, day)
+    return retention.retention_for_day(wh.install_detail, wh.active_keys, wh.dnu, day)
 
 
 def retention_wide(spark: SparkSession, root: str) -> DataFrame:
     """One row per cohort with a returner: size and nine retained-user columns."""
     wh = Warehouse(spark, root)
-    return retention.retention_wide(wh.install_detail, wh.active_detail).select(*WIDE_COLUMNS)
+    return retention.retention_wide(wh.install_detail, wh.active_keys).select(*WIDE_COLUMNS)
 
 
 def retention_wide_dense(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
     """Every cohort up to ``as_of`` with zeros for reached horizons, NULL for unreached."""
     wh = Warehouse(spark, root)
     limit = wh.last_filing_day() if as_of is None else as_of
-    return retention.retention_wide(wh.install_detail, wh.active_detail, dense=True,
+    return retention.retention_wide(wh.install_detail, wh.active_keys, dense=True,
                                     as_of=limit).select(*WIDE_COLUMNS)
 
 
@@ -131,7 +131,7 @@ def retention_rates(spark: SparkSession, root: str) -> DataFrame:
 def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per app and install week, cohort size and users active in the next four weeks."""
     wh = Warehouse(spark, root)
-    return retention.weekly_cohort_retention(wh.install_detail, wh.active_detail,
+    return retention.weekly_cohort_retention(wh.install_detail, wh.active_keys,
                                              wh.last_filing_day())
 
 
@@ -145,7 +145,7 @@ def retention_daily_fold(spark: SparkSession, root: str) -> DataFrame:
     from playmetrics.functions.daykeys import add_days_key, filing_key
     wh = Warehouse(spark, root)
     days = wh.raw.select(filing_key().alias("run_day")).distinct()
-    long_df = retention.retention_long(wh.install_detail, wh.active_detail, wh.dnu)
+    long_df = retention.retention_long(wh.install_detail, wh.active_keys, wh.dnu)
     sources = long_df.withColumn("run_day", add_days_key("date", F.col("horizon"))).join(
         days, "run_day", "left_semi")
     empty = spark.createDataFrame([], WIDE_RETENTION_SCHEMA)
@@ -559,7 +559,7 @@ def retention_merge(spark: SparkSession, root: str) -> DataFrame:
     from playmetrics.operators.retention import merge_recomputed
     wh = Warehouse(spark, root)
     store = _retention_store(spark, root)
-    recomputed = retention.retention_wide(wh.install_detail, wh.active_detail)
+    recomputed = retention.retention_wide(wh.install_detail, wh.active_keys)
     version = store.replace(merge_recomputed(store.read(), recomputed, _filing_days(wh)))
     return store.read(version)
 
@@ -568,7 +568,7 @@ def upsert_retention_rows(spark: SparkSession, root: str, day: int = 20260310) -
     """The stored wide retention table after upserting one activity day's retention."""
     wh = Warehouse(spark, root)
     store = _retention_store(spark, root)
-    source = retention.retention_for_day(wh.install_detail, wh.active_detail, wh.dnu, day)
+    source = retention.retention_for_day(wh.install_detail, wh.active_keys, wh.dnu, day)
     version = store.replace(retention.upsert_wide(store.read(), source).select(*WIDE_COLUMNS))
     return store.read(version)
 

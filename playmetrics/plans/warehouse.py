@@ -44,6 +44,16 @@ class Warehouse:
     def active_detail(self) -> DataFrame:
         return dedup.active_detail(self.events)
 
+    @cached_property
+    def active_keys(self) -> DataFrame:
+        """(udid, app_id, date) of each user's activity days.
+
+        Equal to the keys of ``active_detail`` but built with a hash aggregate that
+        combines map-side, without sorting full rows to pick representatives; joins
+        that only test activity (retention) use this.
+        """
+        return dedup.activity_events(self.events).select("udid", "app_id", "date").distinct()
+
     def active_detail_period(self, period: str) -> DataFrame:
         if period == "day":
             return self.active_detail

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from playmetrics.sources.workspace import job_folder
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -31,11 +34,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     This cuts the lineage: later steps survive the loss of any executor without
-    recomputing what came before.
+    recomputing what came before.  Nothing needs the write's shuffle files afterwards, so
+    their disk space is freed at once.
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

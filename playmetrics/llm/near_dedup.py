@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     reachable = (_shared_values(classes.select("set", "n", "shingles"))
                  .groupBy("set", "n").agg(F.count("*").alias("shared"))
                  .filter(F.col("shared") >= F.least(F.lit(SKETCH_SHARED), least_shared(F.col("n")))))
-    chosen = classes.join(reachable.select("set"), "set", "left_semi").select(F.col("first_id").alias("id"))
+    chosen = staged(classes.select("set", "first_id").join(reachable.select("set"), "set", "left_semi")
+                    .select(F.col("first_id").alias("id")), "reachable")
     sets = staged(_sets(texts.join(chosen, "id", "left_semi"), None)
                   .select("set", "n", "shingles").dropDuplicates(["set"]), "shingle-sets")
 

@@ -249,8 +249,10 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, keep: list[str], ids_col:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                texts = [b"".join(map(token, ids or ())).decode("utf-8", "replace")
-                         for ids in (x.as_py() for x in part.column("_ids"))]
+                lists = part.column("_ids")
+                ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                texts = [b"".join(map(token, ids[a:b].tolist())).decode("utf-8", "replace")
+                         for a, b in zip(ends, ends[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in keep), pa.array(texts, pa.string())],
                     names=[*keep, text_col])

@@ -9,7 +9,8 @@ from playmetrics.functions.daykeys import (date_to_key, day_end_ms, day_start_ms
                                            epoch_ms_to_local_date, epoch_ms_to_wall_seconds,
                                            key_to_date)
 from playmetrics.functions.timestyles import (DISPLAY_PATTERNS, gmt_offset_seconds, has_seconds,
-                                              parse_styled, render_in_style, with_parsed)
+                                              parse_styled, render, render_in_style,
+                                              seconds_between, with_parsed)
 
 # Weekday labels, Monday first: Chinese, English and short names.
 WEEKDAY_CN = ["星期一", "星期二", "星期三", "星期四", "星期五", "星期六", "星期日"]
@@ -75,7 +76,7 @@ def parse_column(df: DataFrame, column: str, out: str = "local_ts") -> DataFrame
 
 def standardize(df: DataFrame, column: str, out: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Rewrite a styled text column into one pattern; NULL for non-dates."""
-    return df.withColumn(out, F.date_format(parse_styled(column), pattern))
+    return df.withColumn(out, render(parse_styled(column), pattern))
 
 
 def shift_months(df: DataFrame, column: str, out: str, months: int = 1) -> DataFrame:
@@ -92,14 +93,14 @@ def calendar_parts(df: DataFrame, column: str) -> DataFrame:
         F.col(column).alias("local_time"),
         F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
         F.hour(ts).alias("hour"), F.minute(ts).alias("minute"), F.second(ts).alias("second"),
-        F.date_format(ts, "yyyy-MM").alias("year_month"))
+        render(ts, "yyyy-MM").alias("year_month"))
 
 
 def format_instants(df: DataFrame, ts_ms: str, zone: str) -> DataFrame:
     """Render epoch-ms instants in the reporting zone in the fixed display styles."""
     wall = epoch_ms_to_wall_seconds(ts_ms, zone)
     return df.select(F.col(ts_ms).alias("ts_ms"),
-                     *[F.date_format(wall, p).alias(name) for name, p in DISPLAY_PATTERNS.items()])
+                     *[render(wall, p).alias(name) for name, p in DISPLAY_PATTERNS.items()])
 
 
 def interval_days(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame:
@@ -117,7 +118,7 @@ def elapsed_units(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame
     """``floor(elapsed / unit) + 1`` from device local time to server time, where positive."""
     to = epoch_ms_to_wall_seconds(ts_ms, zone)
     secs = F.col("_secs")
-    return with_parsed(df, local).withColumn("_secs", F.timestamp_diff("SECOND", F.col("_ts"), to)).select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
+    return with_parsed(df, local).withColumn("_secs", seconds_between(F.col("_ts"), to)).select(F.col(ts_ms).alias("ts_ms"), F.col(local).alias("local_time"),
                      *[F.when(secs > 0, F.floor(secs / unit) + 1).cast("long").alias(f"elapsed_{name}")
                        for name, unit in ELAPSED_UNITS])
 
@@ -133,12 +134,11 @@ def compare_times(df: DataFrame, ts_ms: str, local: str, zone: str) -> DataFrame
 def clock_skew(df: DataFrame, ts_ms: str, local: str, zone_col: str) -> DataFrame:
     """Per device zone, how far parsed device clocks are from server time."""
     off = gmt_offset_seconds(zone_col)
-    expected = F.timestamp_add("SECOND", F.floor(F.col(ts_ms) / 1000) + off,
-                               F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    expected = F.when(has_seconds(F.col("_style")), expected).otherwise(
-        F.date_trunc("minute", expected))
+    server = F.floor(F.col(ts_ms) / 1000) + off
+    server = F.when(has_seconds(F.col("_style")), server).otherwise(server - F.pmod(server, F.lit(60)))
+    expected = F.timestamp_add("SECOND", server, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     skewed = (with_parsed(df.select(ts_ms, local, zone_col), local)
-              .withColumn("_skew", F.abs(F.timestamp_diff("SECOND", expected, F.col("_ts")))))
+              .withColumn("_skew", F.abs(seconds_between(expected, F.col("_ts")))))
     skew = F.col("_skew")
     return skewed.groupBy(F.col(zone_col).alias("zone")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),

@@ -466,7 +466,16 @@ def validate_raw_events(spark: SparkSession, root: str) -> DataFrame:
      .partitionBy("date").parquet(f"{folder}/events"))
     (bad.hint("rebalance", "year", "month", "day").write.mode("errorifexists")
      .partitionBy("year", "month", "day").parquet(f"{folder}/quarantine"))
-    return (spark.read.parquet(f"{folder}/quarantine")
+    return _quarantined(spark, f"{folder}/quarantine")
+
+
+def _quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows; the schema is declared because a clean log leaves no file to read it from."""
+    from pyspark.sql.types import StringType, StructType
+
+    from playmetrics.schema import RAW_SCHEMA
+    schema = StructType(list(RAW_SCHEMA.fields)).add("reason", StringType())
+    return (spark.read.schema(schema).parquet(folder)
             .select("udid", "appId", "actionType", "timestamp", "year", "month", "day", "reason"))
 
 
@@ -603,8 +612,7 @@ def streaming_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from playmetrics.streaming.ingest import start_quarantine
     folder = job_folder(spark, "stream-quarantine")
     _await(start_quarantine(spark, _stream_source(root), f"{folder}/quarantine", f"{folder}/checkpoint"))
-    return (spark.read.parquet(f"{folder}/quarantine")
-            .select("udid", "appId", "actionType", "timestamp", "year", "month", "day", "reason"))
+    return _quarantined(spark, f"{folder}/quarantine")
 
 
 def _incremental(spark: SparkSession, root: str, name: str, outputs):

@@ -139,21 +139,28 @@ def _publish(stores: Stores, rows: DataFrame, periods) -> int:
     return stores.reports.replace_where(drop, rows)
 
 
+def _returning_in(first: date, last: date):
+    """Predicate for the retention cells whose return day lies in ``[first, last]``."""
+    return lambda cohort_day, n: add_days_key(cohort_day, n).between(day_key(first), day_key(last))
+
+
 def _merge_retention(stores: Stores, long_rows: DataFrame, clear: Column | None = None) -> int:
     """Upsert retention cells; with ``clear`` (a predicate over ``date`` and
-    ``horizon``), cells it selects are emptied first and rows left with no cell
-    are dropped, so cells that no longer have returners disappear."""
+    ``horizon``), cells it selects are emptied first and rows that this leaves
+    without any cell are dropped, so cells that no longer have returners disappear.
+    Rows that had no cell before stay."""
     current = stores.retention.read()
     src = long_rows.where(F.col("report") == "retention").select(
         *[c for c in WIDE_COLUMNS if c in ("channel", "app_id", "date", "device_type", "country",
                                          "version", "group_id", "dnu")],
         "horizon", F.col("num").alias("retained_num"))
     if clear is not None:
+        cells = [F.col(f"retained_num_{n}") for n in HORIZONS]
+        current = current.withColumn("_had_cells", F.coalesce(*cells).isNotNull())
         for n in HORIZONS:
             c = f"retained_num_{n}"
             current = current.withColumn(c, F.when(clear(F.col("date"), F.lit(n)), None).otherwise(F.col(c)))
-        cells = [F.col(f"retained_num_{n}") for n in HORIZONS]
-        current = current.where(F.coalesce(*cells).isNotNull())
+        current = current.where(F.coalesce(*cells).isNotNull() | ~F.col("_had_cells")).drop("_had_cells")
     merged = retention.upsert_wide(current, src)
     return stores.retention.replace(merged.select(*WIDE_COLUMNS))
 
@@ -188,7 +195,8 @@ def run_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> Dat
     periods = [("dnu", d, d), ("dau", d, d), ("wau", monday, monday), ("mau", first, first),
                ("retention", d, d)]
     version = _publish(stores, rows, periods)
-    _merge_retention(stores, stores.reports.table.read(version).where(_period_filter("retention", d, d)))
+    _merge_retention(stores, stores.reports.table.read(version).where(_period_filter("retention", d, d)),
+                     clear=_returning_in(d, d))
     log.info("daily run %s finished in %.1f s", day, time.monotonic() - started)
     return _published(stores, version, periods)
 
@@ -268,7 +276,8 @@ def backfill(spark: SparkSession, raw_path: str, stores: Stores, first: date, la
     version = _ledger_step(spark, ledger, "reports", lambda: _publish(stores, rows, periods))
     maybe_stop("reports")
     _ledger_step(spark, ledger, "retention", lambda: _merge_retention(
-        stores, stores.reports.table.read(version).where(_period_filter("retention", first, last))))
+        stores, stores.reports.table.read(version).where(_period_filter("retention", first, last)),
+        clear=_returning_in(first, last)))
     return _published(stores, version, periods)
 
 

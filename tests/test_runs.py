@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from playmetrics.plans.daily import StopRequested, Stores, backfill, run_day
+from playmetrics.plans.catalog import validate_raw_events
+from playmetrics.plans.daily import StopRequested, Stores, backfill, rerun_day, run_day
 from playmetrics.sources.detail import DetailTable
 from playmetrics.sources.raw_store import DayExistsError, write_raw_days
 from playmetrics.sources.tables import read_raw, table_path
@@ -75,3 +76,42 @@ def test_raw_day_folder_is_never_overwritten(spark, raw_path):
     with pytest.raises(DayExistsError):
         write_raw_days(spark, day, target)
     assert spark.read.parquet(target).count() == day.count()
+
+
+@pytest.fixture(scope="module")
+def without_15th(spark, raw_path):
+    """The log with the rows filed on 15 March removed."""
+    path = job_folder(spark, "t-removed") + "/game_events.parquet"
+    read_raw(spark, raw_path).where("NOT (year = 2026 AND month = 3 AND day = 15)").write.parquet(path)
+    return path
+
+
+@pytest.mark.parametrize("run", [
+    lambda spark, path, stores: run_day(spark, path, stores, 20260315),
+    lambda spark, path, stores: backfill(spark, path, stores, date(2026, 3, 15), date(2026, 3, 15))])
+def test_rerun_after_rows_were_removed_equals_a_fresh_run(spark, raw_path, without_15th, run):
+    stores, fresh = (Stores.under(spark, job_folder(spark, "t-again")) for _ in range(2))
+    run(spark, raw_path, stores)
+    assert stores.retention.read().count() > 0
+    run(spark, without_15th, stores)
+    run(spark, without_15th, fresh)
+    assert _rows(stores.retention.read()) == _rows(fresh.retention.read())
+
+
+def test_rerun_keeps_stored_rows_it_does_not_touch(spark, raw_path):
+    stores = Stores.under(spark, job_folder(spark, "t-kept"))
+    run_day(spark, raw_path, stores, 20260320)
+    empty = (stores.retention.read().limit(1).withColumn("date", F.lit(20260221))
+             .withColumns({c: F.lit(None).cast("long") for c in stores.retention.read().columns
+                           if c.startswith("retained_num_")}))
+    stores.retention.replace(stores.retention.read().unionByName(empty))
+    rerun_day(spark, raw_path, stores, 20260320)
+    assert stores.retention.read().where("date = 20260221").count() == 1
+
+
+def test_a_log_without_bad_rows_has_an_empty_quarantine(spark, raw_path):
+    root = job_folder(spark, "t-clean")
+    good = "udid IS NOT NULL AND appId IS NOT NULL AND actionType IS NOT NULL AND timestamp IS NOT NULL"
+    (read_raw(spark, raw_path).where(good).where("udid <> '' AND appId <> '' AND actionType <> ''")
+     .write.parquet(f"{root}/game_events.parquet"))
+    assert validate_raw_events(spark, root).count() == 0

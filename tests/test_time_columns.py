@@ -25,6 +25,8 @@ CASES = [
     ("2026-03-01 10:00:60", "NONE", None),
     (" 2026-03-01", "NONE", None),
     ("2026-03-01 10:00:00x", "NONE", None),
+    ("2026-03-01\n", "NONE", None),
+    ("2026-03/01", "NONE", None),
     ("26-3-1 1:1:1", "NONE", None),
     ("10:30", "NONE", None),
     ("", "NONE", None),
@@ -105,3 +107,37 @@ def test_clock_skew_zones(spark, zone, expected):
         assert (r["unparsed"], r["skew_le_60s"]) == (1, 0)
     else:
         assert (r["unparsed"], r["skew_le_60s"]) == (0, 1)
+
+
+def test_jobs_do_not_depend_on_the_session_zone(spark):
+    """02:30 on 8 March 2026 does not exist in New York."""
+    at = 1772937000000  # 2026-03-08 02:30:00 UTC
+    df = spark.createDataFrame([(at, "2026-03-08 02:30:00", "GMT+00:00"), (at + 7_200_000, "2026-03-08 02:30:00", "GMT+00:00"),
+                                (at, "2026-02-08 02:30:00\n", "GMT+00:00"), (at, None, None)],
+                               "ts long, t string, zone string")
+    jobs = {
+        "format": lambda: timecols.format_instants(df, "ts", "+00:00"),
+        "standard": lambda: timecols.standardize(df, "t", "out"),
+        "shift": lambda: timecols.shift_months(df, "t", "out"),
+        "parts": lambda: timecols.calendar_parts(df, "t"),
+        "profile": lambda: timecols.profile_styles(df, "t"),
+        "days": lambda: timecols.interval_days(df, "ts", "t", "+00:00"),
+        "elapsed": lambda: timecols.elapsed_units(df, "ts", "t", "+00:00"),
+        "compare": lambda: timecols.compare_times(df, "ts", "t", "+00:00"),
+        "skew": lambda: timecols.clock_skew(df, "ts", "t", "zone"),
+    }
+    old = spark.conf.get("spark.sql.session.timeZone")
+    found = {}
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found[zone] = {name: sorted(map(str, job().collect())) for name, job in jobs.items()}
+            assert jobs["format"]().first()["iso"] == "2026-03-08 02:30:00"
+            assert jobs["elapsed"]().collect()[1]["elapsed_seconds"] == 7201
+            assert [r["out"] for r in jobs["standard"]().collect()] == ["2026-03-08 02:30:00"] * 2 + [None] * 2
+            assert tuple(jobs["parts"]().first())[1:] == (2026, 3, 8, 2, 30, 0, "2026-03")
+            assert {r["style"]: r["rows"] for r in jobs["profile"]().collect()} == {
+                "YYYY_MM_DD_HH_MM_SS": 2, "NONE": 1, None: 1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert found["UTC"] == found["America/New_York"]

@@ -72,7 +72,7 @@ def learn_from_positives(positive: np.ndarray, unlabelled: np.ndarray, prior: fl
 
 
 def quality(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id",
-            text_col: str = "text", label_col: str = "quality", per_class: int = 5000) -> DataFrame:
+            text_col: str = "text", label_col: str = "quality", per_class: int = 4000) -> DataFrame:
     """``id_col``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on) of every
     row of ``docs``.
 

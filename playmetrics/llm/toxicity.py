@@ -141,8 +141,9 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, share: float, *, dictionar
     _, first = np.unique(np.array([hash(t) for t in texts], np.int64), return_index=True)
     first.sort()  # copies would make a dictionary look better than it is
     texts, toxic = [texts[i] for i in first], toxic[first]
-    distinct = [set(words(t)) for t in texts]
-    unseen = np.zeros((len(texts), CELLS), np.int64)
+    names: dict[bytes, bytes] = {}  # documents share their words' objects, which saves most of the memory
+    distinct = [{names.setdefault(w, w) for w in words(t)} for t in texts]
+    unseen = np.zeros((len(texts), CELLS), np.int32)
     part = np.arange(len(texts)) % parts
     for p in range(parts):
         others = np.flatnonzero(part != p)
@@ -163,7 +164,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, share: float, *, dictionar
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id",
-             text_col: str = "text", label_col: str = "toxic", per_class: int = 5000) -> DataFrame:
+             text_col: str = "text", label_col: str = "toxic", per_class: int = 3000) -> DataFrame:
     """``id_col``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) of every row of ``docs``.
 
     ``training`` says, of the column ``id``, which labelled rows may be learnt from; at most

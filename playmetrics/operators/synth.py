@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.daykeys import day_start_ms, zone_offset_seconds
@@ -13,8 +13,8 @@ from playmetrics.functions.daykeys import day_start_ms, zone_offset_seconds
 DRAWN_COLUMNS = ("appId", "channel", "version", "groupId", "deviceType", "country", "city", "userType")
 ACTIONS = ("install", "active", "sessionIn", "sessionOut", "customDot")
 LEVELS = ("1", "2")
-# Largest value list the generator embeds in its plan.
-MAX_DOMAIN = 100_000
+# Parts in which a column's values are numbered.
+BUCKETS = 256
 
 OUTPUT_COLUMNS = ("udid", "appId", "channel", "deviceType", "groupId", "actionType", "deviceModel",
                   "country", "city", "timestamp", "localTime", "localTimeZone", "userType", "sceneId",
@@ -22,28 +22,39 @@ OUTPUT_COLUMNS = ("udid", "appId", "channel", "deviceType", "groupId", "actionTy
                   "v1", "v2", "v3", "v4", "v6", "v5", "version", "year", "month", "day")
 
 
-def value_domains(raw: DataFrame, columns=DRAWN_COLUMNS) -> dict[str, list]:
-    """Sorted distinct non-NULL values of each column, in one aggregate pass."""
-    aggs = [F.array_sort(F.collect_set(F.col(c))).alias(c) for c in columns]
-    row = raw.agg(*aggs).first()
+def value_domains(raw: DataFrame, columns=DRAWN_COLUMNS) -> dict[str, tuple[DataFrame, int]]:
+    """For each column, a table of its distinct non-NULL values numbered from 0, and their count.
+
+    Values are numbered within hash buckets; only the buckets' sizes reach the driver, so a
+    column may have any number of values.
+    """
     out = {}
     for c in columns:
-        values = list(row[c] or [])
-        if len(values) > MAX_DOMAIN:
-            raise ValueError(f"{c} has {len(values)} distinct values; too many to draw from")
-        if not values:
+        values = raw.select(F.col(c).alias("value")).dropna().distinct().withColumn(
+            "bucket", F.pmod(F.xxhash64("value"), F.lit(BUCKETS)).cast("int"))
+        sizes = {r["bucket"]: r["count"] for r in values.groupBy("bucket").count().collect()}
+        if not sizes:
             raise ValueError(f"{c} has no non-NULL values to draw from")
-        out[c] = values
+        before, total = [], 0
+        for bucket in range(BUCKETS):
+            before.append(total)
+            total += sizes.get(bucket, 0)
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("value"))
+        number = place - 1 + F.element_at(F.lit(before), F.col("bucket") + 1)
+        out[c] = values.select("value", number.cast("long").alias("number")), total
     return out
 
 
 def _draw(values, seed: int, salt: str, row: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    h = F.xxhash64(F.lit(seed), F.lit(salt), row)
-    return F.element_at(arr, (F.pmod(h, F.lit(len(values))) + 1).cast("int"))
+    return F.element_at(F.array(*[F.lit(v) for v in values]),
+                        (_number(len(values), seed, salt, row) + 1).cast("int"))
+
+
+def _number(count: int, seed: int, salt: str, row: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), row), F.lit(count))
 
 
-def generate_raw_log(spark: SparkSession, domains: dict[str, list], start: date, days: int,
+def generate_raw_log(spark: SparkSession, domains: dict[str, tuple[DataFrame, int]], start: date, days: int,
                      rows_per_day: int, seed: int, zone: str = "+08:00") -> DataFrame:
     """``rows_per_day`` rows for each of ``days`` consecutive days, values drawn per row.
 
@@ -71,8 +82,10 @@ def generate_raw_log(spark: SparkSession, domains: dict[str, list], start: date,
         "v1": F.lit(""), "v2": F.lit(""), "v3": F.lit(""), "v4": F.lit(""), "v5": F.lit(""), "v6": F.lit(""),
         "year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day),
     }
-    for c, values in domains.items():
-        cols[c] = _draw(values, seed, c, row)
+    for c, (values, count) in domains.items():
+        drawn = values.select(F.col("number").alias(f"_{c}"), F.col("value").alias(c))
+        ids = ids.withColumn(f"_{c}", _number(count, seed, c, row)).join(drawn, f"_{c}")
+        cols[c] = F.col(c)
     types = {"groupId": "bigint", "timestamp": "bigint", "sessionFlag": "int",
              "year": "int", "month": "int", "day": "int"}
     return ids.select(*[cols[c].cast(types.get(c, "string")).alias(c) for c in OUTPUT_COLUMNS])

@@ -38,5 +38,18 @@ def test_generator_is_seeded_and_uniform_per_day(spark, data_root):
                a.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_day == {(2026, 3, 30): 200, (2026, 3, 31): 200, (2026, 4, 1): 200}
     assert a.where(~F.col("udid").rlike("^[0-9a-f]{4}$")).count() == 0
-    assert {r[0] for r in a.select("appId").distinct().collect()} <= set(domains["appId"])
+    assert {r[0] for r in a.select("appId").distinct().collect()} <= {r["value"] for r in domains["appId"][0].collect()}
     assert a.select("timestamp").distinct().count() == 3
+
+
+def test_generator_draws_from_any_number_of_values(spark):
+    from datetime import date
+    raw = spark.range(150_000).selectExpr("'v' || id AS channel", "id % 3 AS groupId")
+    domains = value_domains(raw, ("channel", "groupId"))
+    table, count = domains["channel"]
+    assert count == 150_000
+    assert table.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first()[:] == (0, 149_999, 150_000)
+    fixed = {c: domains["groupId"] for c in ("appId", "version", "deviceType", "country", "city", "userType")}
+    log = generate_raw_log(spark, domains | fixed, date(2026, 3, 1), 2, 5000, seed=3)
+    assert log.count() == 10_000 and log.select("channel").distinct().count() > 9000
+    assert {r[0] for r in log.select("groupId").distinct().collect()} == {0, 1, 2}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmetrics.functions.daykeys import (date_to_key, epoch_ms_to_local_date, filing_key,
                                            key_to_date, month_start_key, week_start_key)
 from playmetrics.operators.dedup import first_per
-from playmetrics.schema import ACTIVITY, INSTALL, USER
+from playmetrics.schema import ACTIVITY, DIMS, INSTALL, USER
 
 _count = lambda: F.count(F.lit(1)).cast("long")
 
@@ -61,14 +61,14 @@ def version_adoption(active_detail: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("users") / day_total).cast("double"))
 
 
-def dau_mau_ratio(active_detail: DataFrame) -> DataFrame:
+def dau_mau_ratio(active_keys: DataFrame) -> DataFrame:
     """Daily active users over month-to-date active users, per app and day.
 
     Month-to-date users are counted by each user's first active day in the month
     and a running sum over the (at most 31) days of one app-month, so no day is
     compared with any other user's days.
     """
-    keyed = active_detail.select(*USER, "date", month_start_key("date").alias("month"))
+    keyed = active_keys.select(*USER, "date", month_start_key("date").alias("month"))
     daily = keyed.groupBy("app_id", "date", "month").agg(_count().alias("dau"))
     firsts = (keyed.groupBy(*USER, "month").agg(F.min("date").alias("date"))
               .groupBy("app_id", "month", "date").agg(_count().alias("_first")))
@@ -82,9 +82,9 @@ def dau_mau_ratio(active_detail: DataFrame) -> DataFrame:
                     (F.col("dau") / F.col("mau_to_date")).cast("double").alias("ratio")))
 
 
-def reinstall_counts(install_detail: DataFrame) -> DataFrame:
+def reinstall_counts(install_keys: DataFrame) -> DataFrame:
     """Per app: installers, users installing on two or more days, and install days."""
-    per_user = install_detail.groupBy(*USER).agg(_count().alias("_days"))
+    per_user = install_keys.groupBy(*USER).agg(_count().alias("_days"))
     return per_user.groupBy("app_id").agg(
         _count().alias("installers"),
         F.count(F.when(F.col("_days") >= 2, 1)).cast("long").alias("reinstallers"),
@@ -97,12 +97,40 @@ def first_install_attribution(install_detail: DataFrame) -> DataFrame:
     return first.groupBy("app_id", "channel").agg(_count().alias("users"))
 
 
+def date_by_event_time(events: DataFrame, zone: str) -> DataFrame:
+    """Events dated by the reporting-zone day of their time; those without a time are left out."""
+    return (events.where(F.col("timestamp").isNotNull())
+            .withColumn("date", date_to_key(epoch_ms_to_local_date("timestamp", zone))))
+
+
 def dau_by_event_time(events: DataFrame, zone: str) -> DataFrame:
     """Daily active users keyed by the reporting-zone day of the event time."""
     from playmetrics.operators import activity, dedup
-    rekeyed = (events.where(F.col("timestamp").isNotNull())
-               .withColumn("date", date_to_key(epoch_ms_to_local_date("timestamp", zone))))
-    return activity.active_users(dedup.active_detail(rekeyed))
+    return activity.active_users(dedup.active_detail(date_by_event_time(events, zone)))
+
+
+def reconcile_active_users(stored: DataFrame, counted: DataFrame, days: DataFrame) -> DataFrame:
+    """Where a published report of active users departs from the counts of the event log.
+
+    ``status`` is ``missing`` (counted, not published), ``unexpected`` (published, not
+    counted), ``repeated`` (published more than once) or ``stale`` (another number).
+    Only ``days`` up to the latest published one are compared.  Both sides are stacked
+    and grouped once, which also matches NULL with NULL.
+    """
+    keys = [*DIMS, "user_type"]
+    none = F.lit(None).cast("long")
+    published = stored.join(days.select("date").distinct(), "date", "left_semi").select(
+        *keys, F.lit(1).alias("_stored"), F.col("num").alias("stored_num"), none.alias("num"))
+    current = counted.where(F.col("date") <= stored.select(F.max("date")).scalar()).select(
+        *keys, F.lit(0).alias("_stored"), none.alias("stored_num"), "num")
+    both = published.unionByName(current).groupBy(*keys).agg(
+        F.sum("_stored").cast("long").alias("stored_rows"),
+        F.sum("stored_num").cast("long").alias("stored_num"), F.max("num").alias("num"))
+    status = (F.when(F.col("stored_rows") == 0, "missing").when(F.col("num").isNull(), "unexpected")
+              .when(F.col("stored_rows") > 1, "repeated")
+              .when(~F.col("stored_num").eqNullSafe(F.col("num")), "stale"))
+    return (both.withColumn("status", status).where(F.col("status").isNotNull())
+            .select(*keys, "status", "stored_rows", "stored_num", "num"))
 
 
 def user_token() -> Column:

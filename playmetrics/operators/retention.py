@@ -68,18 +68,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
                          *[F.col(f"_r.{c}") for c in rest_r])
 
 
-def attach_cohort_size(retained: DataFrame, dnu: DataFrame) -> DataFrame:
-    """Retained counts with their cohort's size, matching all dimensions NULL-safely."""
-    sizes = dnu.select(*DIMS, F.col("num").cast("long").alias("dnu"))
-    return null_safe_join(retained, sizes, DIMS).select(
-        *DIMS, "horizon", "dnu", "retained_num")
+def flag_returns(install_detail: DataFrame, active_detail: DataFrame,
+                 horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Install rows once per horizon, with ``_hit`` = 1 where the user was active on that day."""
+    return expand_cohort(install_detail, horizons).join(
+        activity_keys(active_detail).withColumn("_hit", F.lit(1)), [*USER, "return_date"], "left")
 
 
-def retention_long(install_detail: DataFrame, active_detail: DataFrame, dnu: DataFrame,
+def retention_long(install_detail: DataFrame, active_detail: DataFrame,
                    horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Long retention: cohort dimensions, horizon, cohort size and retained users."""
-    return attach_cohort_size(
-        retained_day_n(cohort_returners(install_detail, active_detail, horizons)), dnu)
+    """Long retention: cohort dimensions, horizon, cohort size and retained users.
+
+    Each horizon holds every install row of its cohort once, so one aggregation gives
+    both the cohort's size and its returners.  Horizons without returners are left out.
+    """
+    return (flag_returns(install_detail, active_detail, horizons)
+            .groupBy(*DIMS, "horizon")
+            .agg(F.count(F.lit(1)).cast("long").alias("dnu"), F.count("_hit").cast("long").alias("retained_num"))
+            .where(F.col("retained_num") > 0))
 
 
 def cohort_days_for(day_key: int, horizons: Sequence[int] = HORIZONS) -> list[int]:
@@ -90,8 +96,8 @@ def cohort_days_for(day_key: int, horizons: Sequence[int] = HORIZONS) -> list[in
     return [to_key(d - timedelta(days=int(n))) for n in horizons]
 
 
-def retention_for_day(install_detail: DataFrame, active_detail: DataFrame, dnu: DataFrame,
-                      day_key: int, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def retention_for_day(install_detail: DataFrame, active_detail: DataFrame, day_key: int,
+                      horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """For activity day D, size and retained count of each earlier cohort returning on D.
 
     Only the nine cohort days and day D are read, so a daily run touches a fixed
@@ -100,8 +106,7 @@ def retention_for_day(install_detail: DataFrame, active_detail: DataFrame, dnu:
     days = cohort_days_for(day_key, horizons)
     inst = install_detail.where(F.col("date").isin(days))
     act = active_detail.where(F.col("date") == day_key)
-    sizes = dnu.where(F.col("date").isin(days))
-    return retention_long(inst, act, sizes, horizons).where(
+    return retention_long(inst, act, horizons).where(
         add_days_key("date", F.col("horizon")) == F.lit(day_key))
 
 
@@ -117,9 +122,7 @@ def retention_wide(install_detail: DataFrame, active_detail: DataFrame,
     ``dense=True``: every cohort dated on or before ``as_of``; reached horizons hold
     their count (0 allowed); horizons whose return day is after ``as_of`` are NULL.
     """
-    flagged = expand_cohort(install_detail, horizons).join(
-        activity_keys(active_detail).withColumn("_hit", F.lit(1)),
-        [*USER, "return_date"], "left")
+    flagged = flag_returns(install_detail, active_detail, horizons)
     first = int(horizons[0])
     cells = [F.sum(F.when(F.col("horizon") == int(n), F.coalesce(F.col("_hit"), F.lit(0))))
              .cast("long").alias(f"retained_num_{n}") for n in horizons]
@@ -188,31 +191,31 @@ def retention_rates(dense_wide: DataFrame, horizons: Sequence[int] = HORIZONS) -
 
 
 def weekly_cohort_retention(install_detail: DataFrame, active_detail: DataFrame,
-                            last_day: int | Column, weeks: int = 4) -> DataFrame:
+                            last_day: int | Column, weeks: int = 4,
+                            by_channel: bool = False) -> DataFrame:
     """Per app and install week, cohort size and users active in each following week.
 
-    Users are deduplicated to one row per (user, week) on both sides before the
-    cohort is expanded by week offset, so each side shuffles at most one row per
-    user and week.
+    Users are reduced to one row per (user, week) on both sides before the cohort is
+    repeated for each week offset.  Every offset holds the whole cohort, so its size
+    and its returners come from one aggregation.  With ``by_channel``, cohorts are split
+    by the channel of the user's first install in the week; otherwise only the key
+    columns of ``install_detail`` are used.
     """
     from playmetrics.functions.daykeys import week_start_key
     limit = last_day if isinstance(last_day, Column) else F.lit(last_day)
-    keyed = lambda df: (df.where(F.col("udid").isNotNull() & F.col("app_id").isNotNull())
-                        .select(*USER, week_start_key("date").alias("week")).distinct())
-    cohort = keyed(install_detail)
-    active = keyed(active_detail).withColumnRenamed("week", "target_week").withColumn("_hit", F.lit(1))
-    sizes = cohort.groupBy("app_id", F.col("week").alias("cohort_week")).agg(
-        F.count(F.lit(1)).cast("long").alias("cohort_users"))
-    expanded = (cohort.select(*USER, F.col("week").alias("cohort_week"),
-                              F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week_offset"))
+    known = F.col("udid").isNotNull() & F.col("app_id").isNotNull()
+    per_week = lambda df, name: df.where(known).groupBy(*USER, week_start_key("date").alias(name))
+    split = ["channel"] if by_channel else []
+    cohort = per_week(install_detail, "cohort_week").agg(
+        F.min("date").alias("_first"), *[F.min_by(c, "date").alias(c) for c in split])
+    active = per_week(active_detail, "target_week").agg(F.lit(1).alias("_hit"))
+    expanded = (cohort.withColumn("week_offset", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
                 .withColumn("target_week", add_days_key("cohort_week", F.col("week_offset") * 7))
                 .where(key_to_date("target_week") <= key_to_date(limit)))
-    retained = (expanded.join(active, [*USER, "target_week"], "left")
-                .groupBy("app_id", "cohort_week", "week_offset")
-                .agg(F.sum(F.coalesce(F.col("_hit"), F.lit(0))).cast("long").alias("retained_users")))
-    return (retained.join(sizes, ["app_id", "cohort_week"])
-            .select("app_id", "cohort_week", F.col("week_offset").cast("int").alias("week_offset"),
-                    "cohort_users", "retained_users"))
+    return (expanded.join(active, [*USER, "target_week"], "left")
+            .groupBy("app_id", *split, "cohort_week", "week_offset")
+            .agg(F.count(F.lit(1)).cast("long").alias("cohort_users"),
+                 F.count("_hit").cast("long").alias("retained_users")))
 
 
 def merge_recomputed(stored: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.operators import activity, dedup, retention
+from playmetrics.operators import activity, dedup, engagement, retention
 from playmetrics.plans.warehouse import Warehouse
 from playmetrics.schema import DIMS, HORIZONS, NORMALIZED_COLUMNS, WIDE_RETENTION_SCHEMA
 
@@ -100,13 +100,13 @@ def retained_day_n(spark: SparkSession, root: str) -> DataFrame:
 def attach_cohort_size(spark: SparkSession, root: str) -> DataFrame:
     """Retained counts with their cohort size, dimensions matched NULL-safely."""
     wh = Warehouse(spark, root)
-    return retention.retention_long(wh.install_detail, wh.active_keys, wh.dnu)
+    return retention.retention_long(wh.install_detail, wh.active_keys)
 
 
 def retention_for_day(spark: SparkSession, root: str, day: int = 20260401) -> DataFrame:
     """The nine earlier cohorts' sizes and returners on one activity day."""
     wh = Warehouse(spark, root)
-    return retention.retention_for_day(wh.install_detail, wh.active_keys, wh.dnu, day)
+    return retention.retention_for_day(wh.install_detail, wh.active_keys, day)
 
 
 def retention_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +131,22 @@ def retention_rates(spark: SparkSession, root: str) -> DataFrame:
 def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per app and install week, cohort size and users active in the next four weeks."""
     wh = Warehouse(spark, root)
-    return retention.weekly_cohort_retention(wh.install_detail, wh.active_keys,
-                                             wh.last_filing_day())
+    return retention.weekly_cohort_retention(wh.install_keys, wh.active_keys, wh.last_filing_day())
+
+
+def weekly_cohort_retention_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohort retention split by the channel through which users installed."""
+    wh = Warehouse(spark, root)
+    return retention.weekly_cohort_retention(wh.install_detail, wh.active_keys, wh.last_filing_day(),
+                                             by_channel=True)
+
+
+def retention_by_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Day-N retention where the days are those on which events happened, not were filed."""
+    from playmetrics.operators.audits import date_by_event_time
+    events = date_by_event_time(Warehouse(spark, root).events, REPORTING_ZONE)
+    active = dedup.activity_events(events).select("udid", "app_id", "date").distinct()
+    return retention.retention_long(dedup.install_detail(events), active)
 
 
 def retention_daily_fold(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +159,7 @@ def retention_daily_fold(spark: SparkSession, root: str) -> DataFrame:
     from playmetrics.functions.daykeys import add_days_key, filing_key
     wh = Warehouse(spark, root)
     days = wh.raw.select(filing_key().alias("run_day")).distinct()
-    long_df = retention.retention_long(wh.install_detail, wh.active_keys, wh.dnu)
+    long_df = retention.retention_long(wh.install_detail, wh.active_keys)
     sources = long_df.withColumn("run_day", add_days_key("date", F.col("horizon"))).join(
         days, "run_day", "left_semi")
     empty = spark.createDataFrame([], WIDE_RETENTION_SCHEMA)
@@ -190,13 +204,13 @@ def version_adoption_daily(spark: SparkSession, root: str) -> DataFrame:
 def dau_mau_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Daily over month-to-date active users per app and day."""
     from playmetrics.operators.audits import dau_mau_ratio as ratio
-    return ratio(Warehouse(spark, root).active_detail)
+    return ratio(Warehouse(spark, root).active_keys)
 
 
 def reinstall_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per app: installers, re-installers and user install days."""
     from playmetrics.operators.audits import reinstall_counts as counts
-    return counts(Warehouse(spark, root).install_detail)
+    return counts(Warehouse(spark, root).install_keys)
 
 
 def first_install_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -229,6 +243,40 @@ def approx_mau(spark: SparkSession, root: str) -> DataFrame:
     return approx_active_users(Warehouse(spark, root).events, "month")
 
 
+# --- play, purchases and growth ----------------------------------------------
+
+def play_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, players and play time per app and day."""
+    return engagement.play_time_daily(Warehouse(spark, root).raw, REPORTING_ZONE)
+
+
+def purchase_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, payers and revenue per app, day and currency."""
+    return engagement.purchase_daily(Warehouse(spark, root).raw)
+
+
+def level_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and level, how many players tried and passed it and how often it was failed."""
+    return engagement.level_difficulty(Warehouse(spark, root).raw)
+
+
+def custom_event_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and day, how often each custom event fired and how many users it reached."""
+    return engagement.custom_event_daily(Warehouse(spark, root).raw)
+
+
+def user_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user for segmentation and churn analysis."""
+    wh = Warehouse(spark, root)
+    return engagement.user_lifetimes(wh.active_detail, wh.install_keys)
+
+
+def weekly_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's weekly change in active users by new, retained, returned and lost users."""
+    wh = Warehouse(spark, root)
+    return engagement.weekly_growth(wh.events, _filing_days(wh))
+
+
 # --- calendar and time columns ---------------------------------------------
 
 def week_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -555,6 +603,23 @@ def replace_report_period(spark: SparkSession, root: str, first: int = 20260320,
     return store.table.read(version)
 
 
+def reconcile_dau_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the published DAU report that are missing, unexpected, repeated or stale."""
+    from playmetrics.operators.audits import reconcile_active_users
+    wh = Warehouse(spark, root)
+    return reconcile_active_users(_dau_store(spark, root).scan(), wh.active_users("day"), _filing_days(wh))
+
+
+def create_detail_table(spark: SparkSession, root: str, name: str = "active_detail",
+                        location: str | None = None) -> DataFrame:
+    """The active detail of the whole log as a new catalog table, read through its name."""
+    from playmetrics.sources.detail import create_catalog_table
+    from playmetrics.sources.workspace import job_folder
+    create_catalog_table(Warehouse(spark, root).active_detail, name,
+                         location or job_folder(spark, "detail-table"))
+    return spark.table(name)
+
+
 def _retention_store(spark: SparkSession, root: str):
     from playmetrics.sources.tables import table_path
     from playmetrics.sources.versioned import VersionedTable
@@ -577,7 +642,7 @@ def upsert_retention_rows(spark: SparkSession, root: str, day: int = 20260310) -
     """The stored wide retention table after upserting one activity day's retention."""
     wh = Warehouse(spark, root)
     store = _retention_store(spark, root)
-    source = retention.retention_for_day(wh.install_detail, wh.active_keys, wh.dnu, day)
+    source = retention.retention_for_day(wh.install_detail, wh.active_keys, day)
     version = store.replace(retention.upsert_wide(store.read(), source).select(*WIDE_COLUMNS))
     return store.read(version)
 

@@ -107,14 +107,13 @@ def _reports(install: DataFrame, active: DataFrame, first: date, last: date,
     mau over ``month_days``, retention returning in ``[first, last]`` (plus whole
     cohorts installed in ``cohort_days`` when given)."""
     lo, hi = day_key(first), day_key(last)
-    dnu_all = activity.dnu(install)
-    dnu = dnu_all.where(F.col("date").between(lo, hi))
+    dnu = activity.dnu(install.where(F.col("date").between(lo, hi)))
     dau = activity.active_users(active.where(F.col("date").between(lo, hi)))
     wk = active.where(F.col("date").between(day_key(week_days[0]), day_key(week_days[1])))
     wau = activity.active_users(dedup.active_detail_period(wk, "week"))
     mo = active.where(F.col("date").between(day_key(month_days[0]), day_key(month_days[1])))
     mau = activity.active_users(dedup.active_detail_period(mo, "month"))
-    ret = retention.retention_long(install, active, dnu_all)
+    ret = retention.retention_long(install, active)
     keep = add_days_key("date", F.col("horizon")).between(lo, hi)
     if cohort_days is not None:
         keep = keep | F.col("date").between(day_key(cohort_days[0]), day_key(cohort_days[1]))

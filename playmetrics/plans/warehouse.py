@@ -54,6 +54,11 @@ class Warehouse:
         """
         return dedup.activity_events(self.events).select("udid", "app_id", "date").distinct()
 
+    @cached_property
+    def install_keys(self) -> DataFrame:
+        """(udid, app_id, date) of each user's install days, the keys of ``install_detail``."""
+        return dedup.install_events(self.events).select("udid", "app_id", "date").distinct()
+
     def active_detail_period(self, period: str) -> DataFrame:
         if period == "day":
             return self.active_detail

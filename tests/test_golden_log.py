@@ -91,14 +91,13 @@ def test_retention_wide_and_dense(details):
 
 def test_fold_of_daily_upserts_equals_wide(spark, details):
     inst, act = details
-    dnu = activity.dnu(inst)
-    long_df = retention.retention_long(inst, act, dnu)
+    long_df = retention.retention_long(inst, act)
     empty = spark.createDataFrame([], "channel string, app_id string, date int, device_type string, "
                                       "country string, version string, group_id bigint, dnu bigint, "
                                       + ", ".join(f"retained_num_{n} bigint" for n in (1, 2, 3, 4, 5, 6, 7, 14, 30)))
     folded = empty
     for d in sorted({r["d"] for r in long_df.select(F.expr("date_format(date_add(to_date(cast(date as string), 'yyyyMMdd'), horizon), 'yyyyMMdd')").cast("int").alias("d")).collect()}):
-        src = retention.retention_for_day(inst, act, dnu, d)
+        src = retention.retention_for_day(inst, act, d)
         folded = spark.createDataFrame(retention.upsert_wide(folded, src).collect(), empty.schema)
     wide = retention.retention_wide(inst, act).select(*empty.columns)
     assert sorted(map(tuple, folded.collect()), key=str) == sorted(map(tuple, wide.collect()), key=str)

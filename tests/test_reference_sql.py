@@ -19,7 +19,11 @@ def test_small_scale(spark, data_root, name):
 
 ODD = ["dnu", "dau", "wau", "mau", "install_detail", "active_detail", "retention_wide",
        "retention_wide_dense", "attach_cohort_size", "retention_merge", "upsert_retention_rows",
-       "dedup_raw_events", "validate_raw_events", "replace_report_period"]
+       "dedup_raw_events", "validate_raw_events", "replace_report_period", "play_time_daily",
+       "purchase_daily", "level_difficulty", "custom_event_daily", "user_lifetimes",
+       "weekly_growth_accounting", "reconcile_dau_store", "retention_by_event_time",
+       "weekly_cohort_retention_by_channel", "create_detail_table", "weekly_cohort_retention",
+       "dau_mau_ratio", "reinstall_counts"]
 
 
 @pytest.mark.parametrize("name", ODD)

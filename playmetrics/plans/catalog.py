@@ -575,8 +575,8 @@ def _dau_store(spark: SparkSession, root: str):
 
 
 def scan_report_store(spark: SparkSession, root: str) -> DataFrame:
-    """The whole published DAU report table."""
-    return _dau_store(spark, root).scan()
+    """The whole published DAU report table, in parallel ranges of its date column."""
+    return _dau_store(spark, root).scan_by_date()
 
 
 def query_report_store(spark: SparkSession, root: str, app: str = "PX345",

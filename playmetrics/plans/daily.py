@@ -24,15 +24,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.functions.daykeys import (add_days_key, day_key, days_between, filing_days_predicate,
-                                           month_first, month_last, parse_day_key, week_monday)
+from playmetrics.functions.daykeys import (add_days_key, day_key, days_between, month_first,
+                                           month_last, parse_day_key, week_monday)
 from playmetrics.operators import activity, dedup, retention
-from playmetrics.operators.normalize import normalize_events, require_columns
+from playmetrics.operators.normalize import normalize_events
 from playmetrics.schema import HORIZONS, REPORT_SCHEMA, WIDE_RETENTION_SCHEMA
 from playmetrics.sources import files
 from playmetrics.sources.detail import DetailTable
 from playmetrics.sources.report_store import ParquetReportStore
-from playmetrics.sources.tables import read_raw
+from playmetrics.sources.tables import read_raw_days
 from playmetrics.sources.versioned import VersionedTable
 
 log = logging.getLogger("playmetrics")
@@ -62,24 +62,6 @@ class Stores:
 
 # --- building blocks ---------------------------------------------------------
 
-def _raw_for_days(spark: SparkSession, raw_path: str, days) -> DataFrame:
-    """Raw rows of the given filing days, with the declared schema.
-
-    The files' own columns are checked first (a declared schema would silently
-    read a missing column as NULL).  In a ``year=/month=/day=`` layout only the
-    requested day folders' footers are consulted.
-    """
-    root = raw_path.rstrip("/")
-    if any(n.startswith("year=") for n in files.list_names(spark, root)):
-        paths = [f"{root}/year={x.year}/month={x.month}/day={x.day}" for x in days]
-        paths = [p for p in paths if files.exists(spark, p)]
-        if paths:
-            require_columns(spark.read.option("basePath", root).parquet(*paths))
-    else:
-        require_columns(spark.read.parquet(root))
-    return read_raw(spark, raw_path).where(filing_days_predicate(days))
-
-
 def _to_long(report: str, df: DataFrame) -> DataFrame:
     cols = {f.name: F.lit(None).cast(f.dataType) for f in REPORT_SCHEMA.fields}
     cols["report"] = F.lit(report)
@@ -182,7 +164,7 @@ def run_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> Dat
     needed = days_between(lo, d)
     have = stores.install.stored_days() & stores.active.stored_days()
     build = [x for x in needed if day_key(x) not in have or x == d]
-    events = normalize_events(_raw_for_days(spark, raw_path, build))
+    events = normalize_events(read_raw_days(spark, raw_path, build))
     keys = [day_key(x) for x in build]
     stores.install.replace(dedup.install_detail(events), days=keys)
     stores.active.replace(dedup.active_detail(events), days=keys)
@@ -244,7 +226,7 @@ def backfill(spark: SparkSession, raw_path: str, stores: Stores, first: date, la
     stage_a = DetailTable(spark, f"{work}/stage_active")
 
     def stage():
-        events = normalize_events(_raw_for_days(spark, raw_path, days_between(lo, hi)))
+        events = normalize_events(read_raw_days(spark, raw_path, days_between(lo, hi)))
         stage_i.replace(dedup.install_detail(events))
         stage_a.replace(dedup.active_detail(events))
         return True
@@ -296,7 +278,7 @@ def rerun_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> D
     needed = days_between(lo, hi)
     have = stores.install.stored_days() & stores.active.stored_days()
     build = [x for x in needed if day_key(x) not in have or x == d]
-    events = normalize_events(_raw_for_days(spark, raw_path, build))
+    events = normalize_events(read_raw_days(spark, raw_path, build))
     keys = [day_key(x) for x in build]
     stores.install.replace(dedup.install_detail(events), days=keys)
     stores.active.replace(dedup.active_detail(events), days=keys)

@@ -1,8 +1,10 @@
 """Date-partitioned detail tables whose day partitions are replaced in place.
 
-Writes use dynamic partition overwrite: new files are staged and each touched
-``date=`` partition is swapped in at commit, so a failed job leaves every day as
-it was and other days are never touched.  Days that must become empty (a re-run
+Writes use dynamic partition overwrite: new files are staged, and at commit each
+touched ``date=`` partition is removed and its new files are moved in.  Other days are
+never touched, and a job that fails before its commit changes nothing; a reader during
+the commit may find a day missing, and so may one after a commit that broke off, until
+the day is written again.  Days that must become empty (a re-run
 that now finds no rows) are overwritten with an empty static-partition insert
 through a catalog table registered at the same location.
 """

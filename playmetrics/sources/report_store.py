@@ -10,10 +10,14 @@ replacement stages the new rows with the JDBC writer and then runs one
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmetrics.functions.daykeys import day_key, parse_day_key
 from playmetrics.sources.versioned import VersionedTable
 
 
@@ -28,6 +32,10 @@ class ParquetReportStore:
     def scan(self) -> DataFrame:
         return self.table.read()
 
+    def scan_by_date(self) -> DataFrame:
+        """The whole table, dealt out to tasks in ranges of its date column."""
+        return self.table.read().repartitionByRange("date")
+
     def query(self, app_id: str, first: int, last: int) -> DataFrame:
         """Rows of one app and date range; both predicates reach the Parquet reader."""
         return self.table.read().where((F.col("app_id") == app_id) & in_period(first, last))
@@ -46,11 +54,27 @@ class ParquetReportStore:
 
 
 def date_range_predicates(low: int, high: int, parts: int, column: str = "date") -> list[str]:
-    """Contiguous, non-overlapping WHERE clauses covering ``[low, high]`` in ``parts`` ranges."""
-    parts = max(1, min(parts, high - low + 1))
-    step = (high - low + 1) / parts
-    bounds = [low + round(i * step) for i in range(parts)] + [high + 1]
-    return [f'"{column}" >= {bounds[i]} AND "{column}" < {bounds[i + 1]}' for i in range(parts)]
+    """WHERE clauses that split the day keys ``[low, high]`` into ``parts`` ranges of calendar days.
+
+    Every range holds about as many days; rows without a date go with the first one.
+    ``column`` stands in the clauses as given.
+    """
+    first, last = parse_day_key(low), parse_day_key(high)
+    days = (last - first).days + 1
+    parts = max(1, min(parts, days))
+    bounds = [day_key(first + timedelta(days=i * days // parts)) for i in range(parts + 1)]
+    ranges = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(bounds, bounds[1:])]
+    return [f"({ranges[0]}) OR {column} IS NULL", *ranges[1:]]
+
+
+def period_sql(quote: Callable[[str], str], table: str, staging: str, columns: Sequence[str]) -> tuple[str, str]:
+    """The statements that clear a period of ``table`` and fill it from ``staging``.
+
+    ``quote`` writes a column's name as the database's dialect does.
+    """
+    names = ", ".join(quote(c) for c in columns)
+    return (f"DELETE FROM {table} WHERE {quote('date')} BETWEEN ? AND ?",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
 
 
 class JdbcReportStore:
@@ -62,16 +86,21 @@ class JdbcReportStore:
         self.properties = dict(properties)
         self.schema = schema
 
+    def quote(self, name: str) -> str:
+        """A column's name, quoted as the database of this store expects."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+
     def _reader(self):
         return self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
 
     def scan(self, parts: int = 8) -> DataFrame:
         """Whole table read in parallel ranges of ``date`` bounded by its min and max."""
-        bounds = (self._reader().option("query", f'SELECT MIN("date") AS lo, MAX("date") AS hi FROM {self.table}')
+        day = self.quote("date")
+        bounds = (self._reader().option("query", f"SELECT MIN({day}) AS lo, MAX({day}) AS hi FROM {self.table}")
                   .load().first())
         if bounds is None or bounds["lo"] is None:
             return self.spark.createDataFrame([], self.schema)
-        preds = date_range_predicates(int(bounds["lo"]), int(bounds["hi"]), parts)
+        preds = date_range_predicates(int(bounds["lo"]), int(bounds["hi"]), parts, day)
         return self.spark.read.jdbc(self.url, self.table, predicates=preds, properties=self.properties)
 
     def query(self, app_id: str, first: int, last: int) -> DataFrame:
@@ -86,7 +115,7 @@ class JdbcReportStore:
         """Stage ``rows`` then swap the period in one database transaction."""
         rows.where(in_period(first, last)).write.jdbc(
             self.url, staging, mode="overwrite", properties=self.properties)
-        cols = ", ".join(f'"{f.name}"' for f in self.schema.fields)
+        clear, fill = period_sql(self.quote, self.table, staging, self.schema.fieldNames())
         jvm = self.spark._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -95,12 +124,11 @@ class JdbcReportStore:
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             conn.setAutoCommit(False)
-            delete = conn.prepareStatement(f'DELETE FROM {self.table} WHERE "date" BETWEEN ? AND ?')
+            delete = conn.prepareStatement(clear)
             delete.setInt(1, int(first))
             delete.setInt(2, int(last))
             delete.executeUpdate()
-            conn.prepareStatement(
-                f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging}").executeUpdate()
+            conn.prepareStatement(fill).executeUpdate()
             conn.commit()
         except Exception:
             conn.rollback()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.functions.daykeys import filing_range_predicate
-from playmetrics.schema import (ACTIVE_REPORT_SCHEMA, MEMBER_SCHEMA, RAW_SCHEMA,
+from playmetrics.functions.daykeys import days_between, filing_days_predicate
+from playmetrics.operators.normalize import require_columns
+from playmetrics.schema import (ACTIVE_REPORT_SCHEMA, MEMBER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA,
                                 RUN_REQUEST_SCHEMA, WIDE_RETENTION_SCHEMA)
+from playmetrics.sources import files
 
 _SCHEMAS = {
     "game_events": RAW_SCHEMA,
@@ -41,10 +44,27 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def scan_raw_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
-    """Raw events filed on days ``first`` .. ``last`` inclusive.
+def read_raw_days(spark: SparkSession, path: str, days: Iterable[date]) -> DataFrame:
+    """Raw events filed on any of ``days``.
 
-    Only the matching day directories are listed and read (partition pruning);
-    on unpartitioned files the same predicate is pushed to the Parquet scan.
+    In a ``year=Y/month=M/day=D`` layout only those days' folders are listed and read; on
+    unpartitioned files the days are a predicate that is pushed to the Parquet scan.  The
+    files' own columns are checked first, as a declared schema would silently read a
+    missing column as NULL.
     """
-    return read_raw(spark, path).where(filing_range_predicate(first, last))
+    root, days = path.rstrip("/"), sorted(set(days))
+    if not any(n.startswith("year=") for n in files.list_names(spark, root)):
+        require_columns(spark.read.parquet(root))
+        return read_raw(spark, root).where(filing_days_predicate(days))
+    folders = [f"{root}/year={d.year}/month={d.month}/day={d.day}" for d in days]
+    folders = [f for f in folders if files.exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    require_columns(spark.read.option("basePath", root).parquet(*folders))
+    return (spark.read.schema(RAW_SCHEMA).option("basePath", root).parquet(*folders)
+            .select(*RAW_COLUMNS))
+
+
+def scan_raw_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """Raw events filed on days ``first`` .. ``last`` inclusive."""
+    return read_raw_days(spark, path, days_between(first, last))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from playmetrics.plans.catalog import validate_raw_events
 from playmetrics.plans.daily import StopRequested, Stores, backfill, rerun_day, run_day
-from playmetrics.sources.detail import DetailTable
+from playmetrics.sources.detail import DetailTable, create_catalog_table
 from playmetrics.sources.raw_store import DayExistsError, write_raw_days
-from playmetrics.sources.tables import read_raw, table_path
+from playmetrics.sources.tables import read_raw, scan_raw_days, table_path
 from playmetrics.sources.workspace import job_folder
 
 
@@ -115,3 +115,27 @@ def test_a_log_without_bad_rows_has_an_empty_quarantine(spark, raw_path):
     (read_raw(spark, raw_path).where(good).where("udid <> '' AND appId <> '' AND actionType <> ''")
      .write.parquet(f"{root}/game_events.parquet"))
     assert validate_raw_events(spark, root).count() == 0
+
+
+def test_only_the_wanted_day_folders_are_read(spark, raw_path):
+    target = job_folder(spark, "t-days") + "/raw"
+    write_raw_days(spark, read_raw(spark, raw_path), target)
+    found = scan_raw_days(spark, target, date(2026, 3, 10), date(2026, 3, 12))
+    assert {f.split("year=")[1].rsplit("/", 1)[0] for f in found.inputFiles()} == {
+        f"2026/month=3/day={d}" for d in (10, 11, 12)}
+    assert _rows(found) == _rows(scan_raw_days(spark, raw_path, date(2026, 3, 10), date(2026, 3, 12)))
+    assert scan_raw_days(spark, target, date(2020, 1, 1), date(2020, 1, 2)).count() == 0
+
+
+def test_recreated_catalog_table_keeps_nothing_of_an_earlier_one(spark):
+    name, folder = "recreated_detail", job_folder(spark, "t-table")
+    old = spark.createDataFrame([("old", 1, 2)], "other string, year int, month int")
+    old.write.partitionBy("year").option("path", f"{folder}/old").saveAsTable(name)
+    rows = spark.createDataFrame([("a", 20260301), (None, 20260302), ("", 20260302)], "k string, date int")
+    for _ in range(2):
+        create_catalog_table(rows, name, folder)
+        assert spark.table(name).columns == ["k", "date"]
+        assert _rows(spark.table(name)) == _rows(rows)
+    spark.sql(f"INSERT OVERWRITE {name} PARTITION (date = 20260302) SELECT 'new'")
+    assert _rows(spark.table(name)) == Counter([("a", 20260301), ("new", 20260302)])
+    spark.sql(f"DROP TABLE {name}")

@@ -216,16 +216,3 @@ def weekly_cohort_retention(install_detail: DataFrame, active_detail: DataFrame,
             .groupBy("app_id", *split, "cohort_week", "week_offset")
             .agg(F.count(F.lit(1)).cast("long").alias("cohort_users"),
                  F.count("_hit").cast("long").alias("retained_users")))
-
-
-def merge_recomputed(stored: DataFrame, recomputed: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored wide rows whose cohort day is not in ``days``, plus the recomputed rows.
-
-    ``days`` holds one row per recomputed day (at most one per calendar day, so
-    its size is bounded by the calendar and it is broadcast).  Stored rows of
-    those days are replaced as a whole, so stale cells and cohorts that no longer
-    have returners disappear; other stored rows, repeats included, are kept.
-    """
-    cols = stored.columns
-    kept = stored.join(F.broadcast(days.select("date").distinct()), "date", "left_anti")
-    return kept.select(*cols).unionByName(recomputed.select(*cols))

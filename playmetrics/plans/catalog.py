@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.operators import activity, dedup, engagement, retention
 from playmetrics.plans.warehouse import Warehouse
-from playmetrics.schema import DIMS, HORIZONS, NORMALIZED_COLUMNS, WIDE_RETENTION_SCHEMA
+from playmetrics.schema import DIMS, HORIZONS, NORMALIZED_COLUMNS, NORMALIZED_SCHEMA, WIDE_RETENTION_SCHEMA
 
 WIDE_COLUMNS = [f.name for f in WIDE_RETENTION_SCHEMA.fields]
 
@@ -27,20 +27,20 @@ def normalize_events(spark: SparkSession, root: str) -> DataFrame:
 
 def install_detail(spark: SparkSession, root: str) -> DataFrame:
     """One install row per user and filing day, written as a date-partitioned table."""
-    from playmetrics.sources.detail import DetailTable
+    from playmetrics.sources.day_table import DayTable
     from playmetrics.sources.workspace import job_folder
     wh = Warehouse(spark, root)
-    table = DetailTable(spark, job_folder(spark, "install_detail") + "/install_detail")
+    table = DayTable(spark, job_folder(spark, "install_detail"), NORMALIZED_SCHEMA)
     table.replace(wh.install_detail)
     return table.read()
 
 
 def active_detail(spark: SparkSession, root: str) -> DataFrame:
     """One activity row per user and filing day, written as a date-partitioned table."""
-    from playmetrics.sources.detail import DetailTable
+    from playmetrics.sources.day_table import DayTable
     from playmetrics.sources.workspace import job_folder
     wh = Warehouse(spark, root)
-    table = DetailTable(spark, job_folder(spark, "active_detail") + "/active_detail")
+    table = DayTable(spark, job_folder(spark, "active_detail"), NORMALIZED_SCHEMA)
     table.replace(wh.active_detail)
     return table.read()
 
@@ -453,21 +453,24 @@ def backfill_reports(spark: SparkSession, root: str, request_id: int = 730000000
 
 
 def resume_backfill(spark: SparkSession, root: str, request_id: int = 7300000000) -> DataFrame:
-    """A ledgered backfill that is stopped after its staging step and restarted.
+    """The backfill of a run request, going on where a stopped run of it left off.
 
-    The restart skips the finished step and completes the rest; the result and
-    the stores equal those of one uninterrupted run.
+    Stores and progress lie in a folder named for the log and the request, so a later
+    call finds them.  After a run that finished, the next call computes the range anew.
     """
-    from playmetrics.plans.daily import StopRequested, backfill
-    from playmetrics.sources.workspace import job_folder
+    from hashlib import sha256
+
+    from playmetrics.plans.daily import Stores, backfill, finish_ledger, open_ledger
+    from playmetrics.sources.tables import table_path
+    from playmetrics.sources.workspace import shared_folder
     first, last = validate_request(spark, root, request_id)
-    stores = _stores(spark, "resume", root)
-    ledger = job_folder(spark, f"ledger-{request_id}")
-    try:
-        backfill(spark, _raw_path(root), stores, first, last, ledger=ledger, stop_after="detail")
-    except StopRequested:
-        pass
-    return backfill(spark, _raw_path(root), stores, first, last, ledger=ledger)
+    name = sha256(f"{_raw_path(root)} {request_id} {first} {last}".encode()).hexdigest()[:16]
+    home = f"{shared_folder(spark)}/playmetrics/backfill-{name}"
+    ledger = open_ledger(spark, home)
+    published = backfill(spark, _raw_path(root), Stores.under(spark, home, table_path(root, "retention_store")),
+                         first, last, ledger=ledger)
+    finish_ledger(spark, ledger)
+    return published
 
 
 def rerun_corrected_day(spark: SparkSession, root: str, day: int = 20260320) -> DataFrame:
@@ -554,10 +557,10 @@ def write_raw_days(spark: SparkSession, root: str) -> DataFrame:
 
 def overwrite_day_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Install detail for every day, then days 10-16 March and 1 May replaced by activity detail."""
-    from playmetrics.sources.detail import DetailTable
+    from playmetrics.sources.day_table import DayTable
     from playmetrics.sources.workspace import job_folder
     wh = Warehouse(spark, root)
-    table = DetailTable(spark, job_folder(spark, "overwrite-days") + "/detail")
+    table = DayTable(spark, job_folder(spark, "overwrite-days"), NORMALIZED_SCHEMA)
     table.replace(wh.install_detail)
     days = list(range(20260310, 20260317)) + [20260501]
     table.replace(wh.active_detail, days=days)
@@ -566,12 +569,12 @@ def overwrite_day_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def _dau_store(spark: SparkSession, root: str):
     from playmetrics.schema import ACTIVE_REPORT_SCHEMA
+    from playmetrics.sources.day_table import DayTable
     from playmetrics.sources.report_store import ParquetReportStore
     from playmetrics.sources.tables import table_path
-    from playmetrics.sources.versioned import VersionedTable
     from playmetrics.sources.workspace import job_folder
-    return ParquetReportStore(VersionedTable(spark, job_folder(spark, "dau-store") + "/dau",
-                                             ACTIVE_REPORT_SCHEMA, seed=table_path(root, "dau_store")))
+    return ParquetReportStore(DayTable(spark, job_folder(spark, "dau-store"), ACTIVE_REPORT_SCHEMA,
+                                       seed=table_path(root, "dau_store")))
 
 
 def scan_report_store(spark: SparkSession, root: str) -> DataFrame:
@@ -591,7 +594,7 @@ def append_reports(spark: SparkSession, root: str, first: int = 20260320,
     store = _dau_store(spark, root)
     new_rows = Warehouse(spark, root).active_users("day").where(F.col("date").between(first, last))
     version = store.append(new_rows)
-    return store.table.read(version)
+    return store.table.read(version=version)
 
 
 def replace_report_period(spark: SparkSession, root: str, first: int = 20260320,
@@ -600,7 +603,7 @@ def replace_report_period(spark: SparkSession, root: str, first: int = 20260320,
     store = _dau_store(spark, root)
     new_rows = Warehouse(spark, root).active_users("day")
     version = store.replace_period(new_rows, first, last)
-    return store.table.read(version)
+    return store.table.read(version=version)
 
 
 def reconcile_dau_store(spark: SparkSession, root: str) -> DataFrame:
@@ -621,30 +624,32 @@ def create_detail_table(spark: SparkSession, root: str, name: str = "active_deta
 
 
 def _retention_store(spark: SparkSession, root: str):
+    from playmetrics.sources.day_table import DayTable
     from playmetrics.sources.tables import table_path
-    from playmetrics.sources.versioned import VersionedTable
     from playmetrics.sources.workspace import job_folder
-    return VersionedTable(spark, job_folder(spark, "retention-store") + "/retention",
-                          WIDE_RETENTION_SCHEMA, seed=table_path(root, "retention_store"))
+    return DayTable(spark, job_folder(spark, "retention-store"), WIDE_RETENTION_SCHEMA,
+                    seed=table_path(root, "retention_store"))
 
 
 def retention_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored wide retention table after replacing every cohort dated in the log."""
-    from playmetrics.operators.retention import merge_recomputed
     wh = Warehouse(spark, root)
     store = _retention_store(spark, root)
-    recomputed = retention.retention_wide(wh.install_detail, wh.active_keys)
-    version = store.replace(merge_recomputed(store.read(), recomputed, _filing_days(wh)))
-    return store.read(version)
+    days = [r["date"] for r in _filing_days(wh).where("date IS NOT NULL").collect()]  # one per calendar day
+    store.replace(retention.retention_wide(wh.install_detail, wh.active_keys), days)
+    return store.read()
 
 
 def upsert_retention_rows(spark: SparkSession, root: str, day: int = 20260310) -> DataFrame:
     """The stored wide retention table after upserting one activity day's retention."""
+    from playmetrics.functions.daykeys import parse_day_key
+    from playmetrics.plans.daily import cohorts_returning
     wh = Warehouse(spark, root)
     store = _retention_store(spark, root)
+    cohorts = cohorts_returning(parse_day_key(day), parse_day_key(day))
     source = retention.retention_for_day(wh.install_detail, wh.active_keys, day)
-    version = store.replace(retention.upsert_wide(store.read(), source).select(*WIDE_COLUMNS))
-    return store.read(version)
+    store.replace(retention.upsert_wide(store.read(cohorts), source), cohorts)
+    return store.read()
 
 
 # --- streaming ---------------------------------------------------------------------
@@ -691,7 +696,7 @@ def _incremental(spark: SparkSession, root: str, name: str, outputs):
 
 def streaming_install_detail(spark: SparkSession, root: str) -> DataFrame:
     """Install detail maintained from the event stream."""
-    return _incremental(spark, root, "stream-install", ()).install.read()
+    return _incremental(spark, root, "stream-install", ()).install_detail()
 
 
 def streaming_dnu(spark: SparkSession, root: str) -> DataFrame:

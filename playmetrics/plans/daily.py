@@ -2,11 +2,12 @@
 
 Stores:
 
-* install and active detail: date-partitioned Parquet tables (one row per user
-  and day), day partitions replaced in place;
-* reports: one long table (``report`` = dnu, dau, wau, mau, retention) replaced
-  atomically per run, dropping exactly the periods the run recomputed;
-* retention: the wide table (one row per cohort), merged atomically.
+* install and active detail: one row per user and day;
+* reports: one long table (``report`` = dnu, dau, wau, mau, retention), of which a
+  run replaces exactly the periods it recomputed;
+* retention: the wide table, one row per cohort.
+
+All are kept by day, and a write changes only the days it concerns, all at once.
 
 Every write replaces its period, so re-running a day or range leaves the stores
 as one run would.  Days are handled as sets: a backfill reads all the filing days
@@ -20,6 +21,8 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +31,12 @@ from playmetrics.functions.daykeys import (add_days_key, day_key, days_between,
                                            month_last, parse_day_key, week_monday)
 from playmetrics.operators import activity, dedup, retention
 from playmetrics.operators.normalize import normalize_events
-from playmetrics.schema import HORIZONS, REPORT_SCHEMA, WIDE_RETENTION_SCHEMA
+from playmetrics.schema import HORIZONS, NORMALIZED_SCHEMA, REPORT_SCHEMA, WIDE_RETENTION_SCHEMA
 from playmetrics.sources import files
-from playmetrics.sources.detail import DetailTable
+from playmetrics.sources.day_table import DayTable
 from playmetrics.sources.report_store import ParquetReportStore
 from playmetrics.sources.tables import read_raw_days
-from playmetrics.sources.versioned import VersionedTable
+from playmetrics.sources.workspace import job_folder
 
 log = logging.getLogger("playmetrics")
 
@@ -43,20 +46,19 @@ WIDE_COLUMNS = [f.name for f in WIDE_RETENTION_SCHEMA.fields]
 
 @dataclass
 class Stores:
-    install: DetailTable
-    active: DetailTable
+    install: DayTable
+    active: DayTable
     reports: ParquetReportStore
-    retention: VersionedTable
+    retention: DayTable
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, retention_seed: str | None = None) -> "Stores":
         folder = folder.rstrip("/")
         return cls(
-            install=DetailTable(spark, f"{folder}/install_detail"),
-            active=DetailTable(spark, f"{folder}/active_detail"),
-            reports=ParquetReportStore(VersionedTable(spark, f"{folder}/reports", REPORT_SCHEMA)),
-            retention=VersionedTable(spark, f"{folder}/retention", WIDE_RETENTION_SCHEMA,
-                                     seed=retention_seed),
+            install=DayTable(spark, f"{folder}/install_detail", NORMALIZED_SCHEMA),
+            active=DayTable(spark, f"{folder}/active_detail", NORMALIZED_SCHEMA),
+            reports=ParquetReportStore(DayTable(spark, f"{folder}/reports", REPORT_SCHEMA)),
+            retention=DayTable(spark, f"{folder}/retention", WIDE_RETENTION_SCHEMA, seed=retention_seed),
         )
 
 
@@ -104,20 +106,37 @@ def _reports(install: DataFrame, active: DataFrame, first: date, last: date,
             .unionByName(_to_long("retention", ret.where(keep))))
 
 
-def _published(stores: Stores, version: int, periods) -> DataFrame:
-    pred = None
+def cohorts_returning(first: date, last: date) -> list[int]:
+    """Install days of the cohorts of which a horizon ends in ``[first, last]``."""
+    return sorted({day_key(d - timedelta(days=n)) for d in days_between(first, last) for n in HORIZONS})
+
+
+def _build_detail(spark: SparkSession, raw_path: str, days: list[date], install: DayTable, active: DayTable) -> None:
+    """Replace the detail of the given filing days by what the log holds now."""
+    events = normalize_events(read_raw_days(spark, raw_path, days))
+    keys = [day_key(x) for x in days]
+    install.replace(dedup.install_detail(events), keys)
+    active.replace(dedup.active_detail(events), keys)
+
+
+def _any_of(periods) -> Column:
+    return reduce(or_, (_period_filter(*p) for p in periods))
+
+
+def _period_days(periods) -> set[int]:
+    """Days under which rows of the given report periods are stored."""
+    days = set()
     for report, a, b in periods:
-        term = _period_filter(report, a, b)
-        pred = term if pred is None else pred | term
-    return stores.reports.table.read(version).where(pred)
+        days.update(cohorts_returning(a, b) if report == "retention" else map(day_key, days_between(a, b)))
+    return days
+
+
+def _published(stores: Stores, version: int, periods) -> DataFrame:
+    return stores.reports.table.read(_period_days(periods), version).where(_any_of(periods))
 
 
 def _publish(stores: Stores, rows: DataFrame, periods) -> int:
-    drop = None
-    for report, a, b in periods:
-        term = _period_filter(report, a, b)
-        drop = term if drop is None else drop | term
-    return stores.reports.replace_where(drop, rows)
+    return stores.reports.replace_where(_any_of(periods), rows, _period_days(periods))
 
 
 def _returning_in(first: date, last: date):
@@ -125,25 +144,23 @@ def _returning_in(first: date, last: date):
     return lambda cohort_day, n: add_days_key(cohort_day, n).between(day_key(first), day_key(last))
 
 
-def _merge_retention(stores: Stores, long_rows: DataFrame, clear: Column | None = None) -> int:
-    """Upsert retention cells; with ``clear`` (a predicate over ``date`` and
-    ``horizon``), cells it selects are emptied first and rows that this leaves
+def _merge_retention(stores: Stores, long_rows: DataFrame, cohorts: list[int], clear) -> int:
+    """Upsert retention cells of cohorts installed on the given days.
+
+    Cells that ``clear`` (a predicate over ``date`` and ``horizon``) selects are emptied first and rows that this leaves
     without any cell are dropped, so cells that no longer have returners disappear.
     Rows that had no cell before stay."""
-    current = stores.retention.read()
+    current = stores.retention.read(cohorts)
     src = long_rows.where(F.col("report") == "retention").select(
-        *[c for c in WIDE_COLUMNS if c in ("channel", "app_id", "date", "device_type", "country",
-                                         "version", "group_id", "dnu")],
+        *[c for c in WIDE_COLUMNS if not c.startswith("retained_num_")],
         "horizon", F.col("num").alias("retained_num"))
-    if clear is not None:
-        cells = [F.col(f"retained_num_{n}") for n in HORIZONS]
-        current = current.withColumn("_had_cells", F.coalesce(*cells).isNotNull())
-        for n in HORIZONS:
-            c = f"retained_num_{n}"
-            current = current.withColumn(c, F.when(clear(F.col("date"), F.lit(n)), None).otherwise(F.col(c)))
-        current = current.where(F.coalesce(*cells).isNotNull() | ~F.col("_had_cells")).drop("_had_cells")
-    merged = retention.upsert_wide(current, src)
-    return stores.retention.replace(merged.select(*WIDE_COLUMNS))
+    cells = [F.col(f"retained_num_{n}") for n in HORIZONS]
+    current = current.withColumn("_had_cells", F.coalesce(*cells).isNotNull())
+    for n in HORIZONS:
+        c = f"retained_num_{n}"
+        current = current.withColumn(c, F.when(clear(F.col("date"), F.lit(n)), None).otherwise(F.col(c)))
+    current = current.where(F.coalesce(*cells).isNotNull() | ~F.col("_had_cells")).drop("_had_cells")
+    return stores.retention.replace(retention.upsert_wide(current, src), cohorts).version
 
 
 # --- jobs ----------------------------------------------------------------------
@@ -162,21 +179,17 @@ def run_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> Dat
     monday, first = week_monday(d), month_first(d)
     lo = min(monday, first, d - timedelta(days=max(HORIZONS)))
     needed = days_between(lo, d)
-    have = stores.install.stored_days() & stores.active.stored_days()
+    have = stores.install.days() & stores.active.days()
     build = [x for x in needed if day_key(x) not in have or x == d]
-    events = normalize_events(read_raw_days(spark, raw_path, build))
-    keys = [day_key(x) for x in build]
-    stores.install.replace(dedup.install_detail(events), days=keys)
-    stores.active.replace(dedup.active_detail(events), days=keys)
-
-    window = F.col("date").between(day_key(lo), day_key(d))
-    install = stores.install.read().where(window)
-    active = stores.active.read().where(window)
+    _build_detail(spark, raw_path, build, stores.install, stores.active)
+
+    keys = [day_key(x) for x in needed]
+    install, active = stores.install.read(keys), stores.active.read(keys)
     rows = _reports(install, active, d, d, (monday, d), (first, d))
     periods = [("dnu", d, d), ("dau", d, d), ("wau", monday, monday), ("mau", first, first),
                ("retention", d, d)]
     version = _publish(stores, rows, periods)
-    _merge_retention(stores, stores.reports.table.read(version).where(_period_filter("retention", d, d)),
+    _merge_retention(stores, _published(stores, version, [("retention", d, d)]), cohorts_returning(d, d),
                      clear=_returning_in(d, d))
     log.info("daily run %s finished in %.1f s", day, time.monotonic() - started)
     return _published(stores, version, periods)
@@ -195,69 +208,62 @@ def _ledger_step(spark: SparkSession, ledger: str | None, step: str, action):
     return value
 
 
-class StopRequested(RuntimeError):
-    """Raised to stop a ledgered run after a given step (used to exercise restarts)."""
+def open_ledger(spark: SparkSession, home: str) -> str:
+    """The ledger of the unfinished run under ``home``, or a new one if there is none."""
+    runs = sorted(n for n in files.list_names(spark, home) if n.startswith("run-"))
+    if runs and not files.exists(spark, f"{home}/{runs[-1]}/finished"):
+        return f"{home}/{runs[-1]}"
+    return f"{home}/run-{len(runs) + 1:06d}"
+
+
+def finish_ledger(spark: SparkSession, ledger: str) -> None:
+    files.write_text(spark, f"{ledger}/finished", "")
 
 
 def backfill(spark: SparkSession, raw_path: str, stores: Stores, first: date, last: date,
-             ledger: str | None = None, periods_up_to_last: bool = False,
-             stop_after: str | None = None) -> DataFrame:
+             ledger: str | None = None, periods_up_to_last: bool = False, days_per_step: int = 31) -> DataFrame:
     """Compute every report for filing days ``first`` .. ``last`` in one pass.
 
     Reads each needed filing day once: the range, the 30 days before it (cohorts)
-    and the whole weeks and months it touches.  Detail for those days is written
-    once to a staging table in ``ledger`` (or a fresh folder), which cuts the
-    lineage and is reused by every report.  With ``ledger``, each step records its
+    and the whole weeks and months it touches.  The range's detail goes straight to
+    its store, that of the days around it to a table in ``ledger`` (or a fresh
+    folder), ``days_per_step`` days at a time.  With ``ledger``, each step records its
     completion, so a restarted run redoes only unfinished steps and every store
     ends as after one uninterrupted run.  ``periods_up_to_last`` counts weeks and
     months only over filing days up to ``last``, as a day-by-day run ending on
     ``last`` would leave them.
     """
-    from playmetrics.sources.workspace import job_folder
     work = ledger or job_folder(spark, "backfill")
     lo = min(first - timedelta(days=max(HORIZONS)), week_monday(first), month_first(first))
-    hi_week = week_monday(last) + timedelta(days=6)
-    hi = max(hi_week, month_last(last))
+    week_hi, month_hi = week_monday(last) + timedelta(days=6), month_last(last)
     if periods_up_to_last:
-        hi = last
-    range_keys = [day_key(x) for x in days_between(first, last)]
-
-    stage_i = DetailTable(spark, f"{work}/stage_install")
-    stage_a = DetailTable(spark, f"{work}/stage_active")
-
-    def stage():
-        events = normalize_events(read_raw_days(spark, raw_path, days_between(lo, hi)))
-        stage_i.replace(dedup.install_detail(events))
-        stage_a.replace(dedup.active_detail(events))
-        return True
-
-    def maybe_stop(step):
-        if stop_after == step:
-            raise StopRequested(step)
-
-    _ledger_step(spark, ledger, "stage", stage)
-    maybe_stop("stage")
-    install, active = stage_i.read(), stage_a.read()
-
-    def publish_detail():
-        stores.install.replace(install.where(F.col("date").isin(range_keys)), days=range_keys)
-        stores.active.replace(active.where(F.col("date").isin(range_keys)), days=range_keys)
-        return True
-
-    _ledger_step(spark, ledger, "detail", publish_detail)
-    maybe_stop("detail")
-
-    week_hi = min(hi_week, last) if periods_up_to_last else hi_week
-    month_hi = min(month_last(last), last) if periods_up_to_last else month_last(last)
-    rows = _reports(install, active, first, last, (week_monday(first), week_hi),
-                    (month_first(first), month_hi))
+        week_hi = month_hi = last
+    hi = max(week_hi, month_hi)
+    one = timedelta(days=1)
+
+    near_install = DayTable(spark, f"{work}/install_detail", NORMALIZED_SCHEMA)
+    near_active = DayTable(spark, f"{work}/active_detail", NORMALIZED_SCHEMA)
+    for days, tables in ((days_between(first, last), (stores.install, stores.active)),
+                         (days_between(lo, first - one) + days_between(last + one, hi), (near_install, near_active))):
+        for i in range(0, len(days), days_per_step):
+            group = days[i:i + days_per_step]
+
+            def build():
+                _build_detail(spark, raw_path, group, *tables)
+                return True
+
+            _ledger_step(spark, ledger, f"detail-{day_key(group[0])}-{day_key(group[-1])}", build)
+
+    inside = [day_key(x) for x in days_between(first, last)]
+    install = stores.install.read(inside).unionByName(near_install.read())
+    active = stores.active.read(inside).unionByName(near_active.read())
+    rows = _reports(install, active, first, last, (week_monday(first), week_hi), (month_first(first), month_hi))
     periods = [("dnu", first, last), ("dau", first, last),
                ("wau", week_monday(first), week_monday(last)),
                ("mau", month_first(first), month_first(last)), ("retention", first, last)]
     version = _ledger_step(spark, ledger, "reports", lambda: _publish(stores, rows, periods))
-    maybe_stop("reports")
     _ledger_step(spark, ledger, "retention", lambda: _merge_retention(
-        stores, stores.reports.table.read(version).where(_period_filter("retention", first, last)),
+        stores, _published(stores, version, [("retention", first, last)]), cohorts_returning(first, last),
         clear=_returning_in(first, last)))
     return _published(stores, version, periods)
 
@@ -276,26 +282,21 @@ def rerun_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> D
     lo = min(monday, first, d - timedelta(days=max(HORIZONS)))
     hi = max(sunday, end, d + timedelta(days=max(HORIZONS)))
     needed = days_between(lo, hi)
-    have = stores.install.stored_days() & stores.active.stored_days()
+    have = stores.install.days() & stores.active.days()
     build = [x for x in needed if day_key(x) not in have or x == d]
-    events = normalize_events(read_raw_days(spark, raw_path, build))
-    keys = [day_key(x) for x in build]
-    stores.install.replace(dedup.install_detail(events), days=keys)
-    stores.active.replace(dedup.active_detail(events), days=keys)
-
-    window = F.col("date").between(day_key(lo), day_key(hi))
-    install = stores.install.read().where(window)
-    active = stores.active.read().where(window)
+    _build_detail(spark, raw_path, build, stores.install, stores.active)
+
+    keys = [day_key(x) for x in needed]
+    install, active = stores.install.read(keys), stores.active.read(keys)
     rows = _reports(install, active, d, d, (monday, sunday), (first, end), cohort_days=(d, d))
     k = day_key(d)
-    cohort_term = (F.col("report") == "retention") & (F.col("date") == k)
     periods = [("dnu", d, d), ("dau", d, d), ("wau", monday, monday), ("mau", first, first),
                ("retention", d, d)]
-    drop = cohort_term
-    for report, a, b in periods:
-        drop = drop | _period_filter(report, a, b)
-    version = stores.reports.replace_where(drop, rows)
-    published = stores.reports.table.read(version).where(drop)
+    drop = _any_of(periods) | ((F.col("report") == "retention") & (F.col("date") == k))
+    days = _period_days(periods)
+    version = stores.reports.replace_where(drop, rows, days)
+    published = stores.reports.table.read(days, version).where(drop)
     touches = lambda date_col, n: (date_col == k) | (add_days_key(date_col, n) == k)
-    _merge_retention(stores, published.where(F.col("report") == "retention"), clear=touches)
+    _merge_retention(stores, published.where(F.col("report") == "retention"),
+                     [k, *cohorts_returning(d, d)], clear=touches)
     return published

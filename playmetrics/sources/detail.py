@@ -1,97 +1,10 @@
-"""Date-partitioned detail tables whose day partitions are replaced in place.
-
-Writes use dynamic partition overwrite: new files are staged, and at commit each
-touched ``date=`` partition is removed and its new files are moved in.  Other days are
-never touched, and a job that fails before its commit changes nothing; a reader during
-the commit may find a day missing, and so may one after a commit that broke off, until
-the day is written again.  Days that must become empty (a re-run
-that now finds no rows) are overwritten with an empty static-partition insert
-through a catalog table registered at the same location.
-"""
+"""Detail tables of the session's catalog."""
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections.abc import Iterable
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from playmetrics.schema import NORMALIZED_SCHEMA
-
-
-class DetailTable:
-    def __init__(self, spark: SparkSession, path: str, schema=NORMALIZED_SCHEMA,
-                 partition_column: str = "date", compression: str = "snappy"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_column = partition_column
-        self.compression = compression
-        self.name = "playmetrics_detail_" + hashlib.md5(self.path.encode()).hexdigest()[:16]
-
-    def _register(self) -> None:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
-            f"PARTITIONED BY (`{self.partition_column}`) LOCATION '{self.path}'")
-
-    def stored_days(self) -> set[int]:
-        """Day keys that have a partition folder (possibly emptied by a re-run)."""
-        from playmetrics.sources.files import list_names
-        prefix = f"{self.partition_column}="
-        return {int(n[len(prefix):]) for n in list_names(self.spark, self.path)
-                if n.startswith(prefix) and n[len(prefix):].isdigit()}
-
-    def read(self) -> DataFrame:
-        """The whole table; filters on the partition column prune day folders."""
-        try:
-            return (self.spark.read.schema(self.schema).parquet(self.path)
-                    .select(*[f.name for f in self.schema.fields]))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return self.spark.createDataFrame([], self.schema)
-
-    def replace(self, df: DataFrame, days: Iterable[int] | None = None) -> None:
-        """Replace the day partitions present in ``df``.
-
-        With ``days``, exactly those days are replaced: rows of other days are
-        ignored and listed days without rows end up empty.
-        """
-        cols = [f.name for f in self.schema.fields]
-        data = df.select(*cols)
-        if days is None:
-            self._write(data)
-            return
-        days = sorted({int(d) for d in days})
-        data = data.where(F.col(self.partition_column).isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            present = {r[0] for r in data.select(self.partition_column).distinct().collect()}
-            self._write(data)
-            stored = self.stored_days()
-            empty = [d for d in days if d not in present and d in stored]
-            if empty:
-                self._register()
-                nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                                    for f in self.schema.fields if f.name != self.partition_column)
-                for d in empty:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE {self.name} PARTITION (`{self.partition_column}` = {d}) "
-                        f"SELECT {nothing} FROM (SELECT 1) WHERE false")
-        finally:
-            data.unpersist()
 
-    def _write(self, data: DataFrame) -> None:
-        # Rebalance by day: AQE splits large days into several files and merges small ones.
-        (data.hint("rebalance", self.partition_column)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("compression", self.compression)
-         .partitionBy(self.partition_column)
-         .parquet(self.path))
+from pyspark.sql import DataFrame
 
 
 def create_catalog_table(df: DataFrame, name: str, location: str, partition_column: str = "date") -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that has its name only once it is complete; fails if the name is taken."""
+    fs, p = _fs(spark, path)
+    unfinished = f"{path}.{uuid.uuid4().hex[:12]}"
+    write_text(spark, unfinished, text)
+    if fs.exists(p) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(unfinished), p):
+        raise FileExistsError(f"{path}: written by another job meanwhile")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

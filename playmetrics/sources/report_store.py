@@ -1,7 +1,7 @@
 """Published report tables: read, filter at the source, append, replace a period.
 
-``ParquetReportStore`` keeps a report as a :class:`VersionedTable`, so a period
-replacement (delete + insert) commits as one atomic version.  ``JdbcReportStore``
+``ParquetReportStore`` keeps a report as a :class:`DayTable`, so a period replacement
+(delete + insert) shows all at once and writes only the days it changes.  ``JdbcReportStore``
 publishes to a relational database through Spark's JDBC source: reads are split
 into ranges of the date column with bounds taken from the data, and a period
 replacement stages the new rows with the JDBC writer and then runs one
@@ -10,15 +10,15 @@ replacement stages the new rows with the JDBC writer and then runs one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmetrics.functions.daykeys import day_key, parse_day_key
-from playmetrics.sources.versioned import VersionedTable
+from playmetrics.functions.daykeys import day_key, days_between, parse_day_key
+from playmetrics.sources.day_table import DayTable
 
 
 def in_period(first: int, last: int, column: str = "date") -> Column:
@@ -26,7 +26,7 @@ def in_period(first: int, last: int, column: str = "date") -> Column:
 
 
 class ParquetReportStore:
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: DayTable):
         self.table = table
 
     def scan(self) -> DataFrame:
@@ -41,16 +41,17 @@ class ParquetReportStore:
         return self.table.read().where((F.col("app_id") == app_id) & in_period(first, last))
 
     def append(self, rows: DataFrame) -> int:
-        return self.table.append(rows)
+        return self.table.append(rows).version
 
-    def replace_where(self, drop: Column, rows: DataFrame) -> int:
-        """Drop stored rows matching ``drop`` and add ``rows`` in one atomic version."""
-        cols = [f.name for f in self.table.schema.fields]
-        kept = self.table.read().where(~F.coalesce(drop, F.lit(False)))
-        return self.table.replace(kept.select(*cols).unionByName(rows.select(*cols)))
+    def replace_where(self, drop: Column, rows: DataFrame, days: Iterable[int]) -> int:
+        """On the given days, drop stored rows matching ``drop`` and add ``rows``, in one step."""
+        days = list(days)
+        kept = self.table.read(days).where(~F.coalesce(drop, F.lit(False)))
+        return self.table.replace(kept.unionByName(rows.select(*self.table.columns)), days).version
 
     def replace_period(self, rows: DataFrame, first: int, last: int) -> int:
-        return self.replace_where(in_period(first, last), rows.where(in_period(first, last)))
+        days = days_between(parse_day_key(first), parse_day_key(last))
+        return self.table.replace(rows, map(day_key, days)).version
 
 
 def date_range_predicates(low: int, high: int, parts: int, column: str = "date") -> list[str]:

@@ -1,75 +1,74 @@
 """Detail tables and reports kept current by micro-batches.
 
-Each micro-batch is merged into date-partitioned tables with ``foreachBatch``:
-the batch's rows are combined with the stored rows of the days they touch, the
-representative row per user and day is chosen again, and those day partitions
-are replaced.  Choosing the earliest row is idempotent, so a batch replayed after
-a failure leaves the tables unchanged, and the result does not depend on the
-order in which rows arrive.  Reports are recomputed only for the days (or
-cohorts) a batch affects, so each batch touches a bounded number of partitions
+Each micro-batch adds only its own rows to the day tables with ``foreachBatch``.
+Which of a user's rows stands for a day is chosen when the detail is read, so the
+result does not depend on the order in which rows arrive, and a batch replayed after a
+failure changes nothing.  A day that many batches have added to is rewritten as one
+part now and then, so that reading it stays cheap.  Reports are recomputed only for the
+days (or cohorts) a batch affects, so each batch touches a bounded number of days
 however late its rows are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmetrics.functions.daykeys import add_days_key, day_key, parse_day_key
+from playmetrics.functions.daykeys import day_key, parse_day_key
 from playmetrics.operators import activity, dedup, retention
 from playmetrics.operators.normalize import normalize_events
-from playmetrics.schema import ACTIVE_REPORT_SCHEMA, DIMS, HORIZONS, WIDE_RETENTION_SCHEMA
-from playmetrics.sources.detail import DetailTable
+from playmetrics.schema import ACTIVE_REPORT_SCHEMA, HORIZONS, NORMALIZED_SCHEMA, WIDE_RETENTION_SCHEMA
+from playmetrics.sources.day_table import DayTable
 from playmetrics.streaming.ingest import raw_stream
 
 DNU_SCHEMA = T.StructType([f for f in ACTIVE_REPORT_SCHEMA.fields if f.name != "user_type"])
 
 
-def _days(df: DataFrame) -> list[int]:
-    """Distinct day keys of a micro-batch (at most one per calendar day)."""
-    return sorted(r[0] for r in df.select("date").distinct().collect())
-
-
 class IncrementalStores:
-    """Install / active detail plus DNU, DAU and wide retention, partitioned by date."""
+    """Install / active detail plus DNU, DAU and wide retention, kept by day.
+
+    Detail days of ``compact_at`` parts are rewritten as one.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, outputs=("dnu", "dau", "retention")):
+    def __init__(self, spark: SparkSession, folder: str, outputs=("dnu", "dau", "retention"), compact_at: int = 16):
         folder = folder.rstrip("/")
         self.spark = spark
         self.outputs = set(outputs)
-        self.install = DetailTable(spark, f"{folder}/install_detail")
-        self.active = DetailTable(spark, f"{folder}/active_detail")
-        self.dnu = DetailTable(spark, f"{folder}/dnu", schema=DNU_SCHEMA)
-        self.dau = DetailTable(spark, f"{folder}/dau", schema=ACTIVE_REPORT_SCHEMA)
-        self.retention = DetailTable(spark, f"{folder}/retention", schema=WIDE_RETENTION_SCHEMA)
-
-    def _merge(self, table: DetailTable, new_rows: DataFrame, choose) -> list[int]:
-        days = _days(new_rows)
-        if days:
-            stored = table.read().where(F.col("date").isin(days))
-            table.replace(choose(stored.unionByName(new_rows)), days=days)
+        self.compact_at = compact_at
+        self.install = DayTable(spark, f"{folder}/install_detail", NORMALIZED_SCHEMA)
+        self.active = DayTable(spark, f"{folder}/active_detail", NORMALIZED_SCHEMA)
+        self.dnu = DayTable(spark, f"{folder}/dnu", DNU_SCHEMA)
+        self.dau = DayTable(spark, f"{folder}/dau", ACTIVE_REPORT_SCHEMA)
+        self.retention = DayTable(spark, f"{folder}/retention", WIDE_RETENTION_SCHEMA)
+
+    def install_detail(self, days: Iterable[int] | None = None) -> DataFrame:
+        """One install row per user and day."""
+        return dedup.install_detail(self.install.read(days))
+
+    def active_detail(self, days: Iterable[int] | None = None) -> DataFrame:
+        """One activity row per user and day."""
+        return dedup.active_detail(self.active.read(days))
+
+    def _add(self, table: DayTable, rows: DataFrame, choose) -> list[int]:
+        days = table.append(rows).days
+        crowded = table.days(self.compact_at)
+        if crowded:
+            table.replace(choose(table.read(crowded)), crowded)
         return days
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Rows lacking a device or app still form a user (NULL is a value), as in batch detail.
-        events = normalize_events(batch).persist()
-        try:
-            new_inst = dedup.install_detail(events)
-            new_act = dedup.active_detail(events)
-            inst_days = self._merge(self.install, new_inst, dedup.install_detail)
-            act_days = (self._merge(self.active, new_act, dedup.active_detail)
-                        if self.outputs & {"dau", "retention"} else [])
-        finally:
-            events.unpersist()
+        events = normalize_events(batch)
+        inst_days = self._add(self.install, dedup.install_detail(events), dedup.install_detail)
+        act_days = (self._add(self.active, dedup.active_detail(events), dedup.active_detail)
+                    if self.outputs & {"dau", "retention"} else [])
         if "dnu" in self.outputs and inst_days:
-            fresh = activity.dnu(self.install.read().where(F.col("date").isin(inst_days)))
-            self.dnu.replace(fresh, days=inst_days)
+            self.dnu.replace(activity.dnu(self.install_detail(inst_days)), inst_days)
         if "dau" in self.outputs and act_days:
-            fresh = activity.active_users(self.active.read().where(F.col("date").isin(act_days)))
-            self.dau.replace(fresh, days=act_days)
+            self.dau.replace(activity.active_users(self.active_detail(act_days)), act_days)
         if "retention" in self.outputs:
             self._refresh_retention(inst_days, act_days)
 
@@ -89,10 +88,8 @@ class IncrementalStores:
             return
         cohort_list = sorted(cohorts)
         returns = sorted({day_key(parse_day_key(c) + timedelta(days=n)) for c in cohort_list for n in HORIZONS})
-        inst = self.install.read().where(F.col("date").isin(cohort_list))
-        act = self.active.read().where(F.col("date").isin(returns))
-        wide = retention.retention_wide(inst, act).select(*[f.name for f in WIDE_RETENTION_SCHEMA.fields])
-        self.retention.replace(wide, days=cohort_list)
+        wide = retention.retention_wide(self.install_detail(cohort_list), self.active_detail(returns))
+        self.retention.replace(wide, cohort_list)
 
 
 def run_incremental(spark: SparkSession, source: str, stores: IncrementalStores, checkpoint: str,

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.plans.catalog import validate_raw_events
-from playmetrics.plans.daily import StopRequested, Stores, backfill, rerun_day, run_day
-from playmetrics.sources.detail import DetailTable, create_catalog_table
+from playmetrics.plans import daily
+from playmetrics.plans.daily import Stores, backfill, finish_ledger, open_ledger, rerun_day, run_day
+from playmetrics.sources.detail import create_catalog_table
 from playmetrics.sources.raw_store import DayExistsError, write_raw_days
 from playmetrics.sources.tables import read_raw, scan_raw_days, table_path
 from playmetrics.sources.workspace import job_folder
@@ -46,27 +47,34 @@ def test_backfill_equals_day_by_day(spark, raw_path):
     assert _rows(looped.retention.read()) == _rows(one.retention.read())
 
 
-def test_restarted_backfill_matches_uninterrupted(spark, raw_path):
+def test_restarted_backfill_matches_uninterrupted(spark, raw_path, monkeypatch):
     a, b = date(2026, 3, 20), date(2026, 3, 22)
     plain = Stores.under(spark, job_folder(spark, "t-plain"))
     expected = _rows(backfill(spark, raw_path, plain, a, b))
-    stores = Stores.under(spark, job_folder(spark, "t-restart"))
-    ledger = job_folder(spark, "t-ledger")
-    for step in ("stage", "detail", "reports"):
-        with pytest.raises(StopRequested):
-            backfill(spark, raw_path, stores, a, b, ledger=ledger, stop_after=step)
-    assert _rows(backfill(spark, raw_path, stores, a, b, ledger=ledger)) == expected
+    home = job_folder(spark, "t-restart")
+    stores, build, built = Stores.under(spark, home), daily._build_detail, []
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    def count(spark, raw_path, days, *tables):
+        built.append(days)
+        build(spark, raw_path, days, *tables)
+
+    monkeypatch.setattr(daily, "_build_detail", count)
+    for step in ("_publish", "_merge_retention"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(daily, step, stop)
+            with pytest.raises(InterruptedError):
+                backfill(spark, raw_path, stores, a, b, ledger=open_ledger(spark, home), days_per_step=30)
+    assert _rows(backfill(spark, raw_path, stores, a, b, ledger=open_ledger(spark, home), days_per_step=30)) == expected
+    assert len(built) == len({tuple(days) for days in built})  # no day was built twice
     assert _rows(stores.reports.scan()) == _rows(plain.reports.scan())
     assert _rows(stores.install.read()) == _rows(plain.install.read())
-
-
-def test_listed_day_without_rows_becomes_empty(spark):
-    schema = "k string, date int"
-    table = DetailTable(spark, job_folder(spark, "t-detail") + "/t",
-                        schema=spark.createDataFrame([], schema).schema)
-    table.replace(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema))
-    table.replace(spark.createDataFrame([("z", 2)], schema), days=[1, 2])
-    assert sorted(map(tuple, table.read().collect())) == [("c", 3), ("z", 2)]
+    assert _rows(stores.retention.read()) == _rows(plain.retention.read())
+    ledger = open_ledger(spark, home)
+    finish_ledger(spark, ledger)
+    assert open_ledger(spark, home) != ledger
 
 
 def test_raw_day_folder_is_never_overwritten(spark, raw_path):
@@ -104,7 +112,7 @@ def test_rerun_keeps_stored_rows_it_does_not_touch(spark, raw_path):
     empty = (stores.retention.read().limit(1).withColumn("date", F.lit(20260221))
              .withColumns({c: F.lit(None).cast("long") for c in stores.retention.read().columns
                            if c.startswith("retained_num_")}))
-    stores.retention.replace(stores.retention.read().unionByName(empty))
+    stores.retention.append(empty)
     rerun_day(spark, raw_path, stores, 20260320)
     assert stores.retention.read().where("date = 20260221").count() == 1
 

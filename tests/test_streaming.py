@@ -21,11 +21,13 @@ def test_several_files_in_any_order_give_the_batch_tables(spark, data_root):
     march.repartition(3, "timestamp").write.parquet(f"{folder}/events")
     assert len(spark.read.parquet(f"{folder}/events").inputFiles()) == 3
     wh.raw = march
-    stores = IncrementalStores(spark, f"{folder}/tables")
+    stores = IncrementalStores(spark, f"{folder}/tables", compact_at=3)
     for _ in range(2):  # the second start finds nothing new
         query = run_incremental(spark, f"{folder}/events", stores, f"{folder}/checkpoint", files_per_trigger=1)
         query.awaitTermination()
-    assert _rows(stores.install.read()) == _rows(wh.install_detail)
+    assert _rows(stores.install_detail()) == _rows(wh.install_detail)
+    assert _rows(stores.active_detail()) == _rows(wh.active_detail)
+    assert not stores.active.days(min_parts=3)  # rewritten as one part
     assert _rows(stores.dnu.read()) == _rows(wh.dnu.select(stores.dnu.read().columns))
     assert _rows(stores.dau.read()) == _rows(wh.active_users("day").select(stores.dau.read().columns))
     wide = retention.retention_wide(wh.install_detail, wh.active_keys)

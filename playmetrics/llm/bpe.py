@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import mmap
+import re
 import struct
 import tempfile
 from collections import Counter
@@ -30,6 +31,17 @@ from playmetrics.llm.common import id_and_text, in_batches, rows_of
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The same for texts in Latin script, with classes written out, which is much faster.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
+    f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+NOT_LATIN = re.compile("[^\0-\u024f\u2010-\u2027\u2030-\u205e€]")
+
+
+def split_words(text: str) -> list[str]:
+    return (WORDS if NOT_LATIN.search(text) else LATIN_WORDS).findall(text)
+
 
 def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in the vocabulary file."""
@@ -171,7 +183,7 @@ def frequent_words(texts: DataFrame, size: int, per_task: int = 20_000) -> list[
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for (text,) in rows_of(batches, "text"):
-            counts.update(WORDS.findall(text))
+            counts.update(split_words(text))
             if len(counts) > 20 * per_task:
                 counts = Counter(dict(counts.most_common(5 * per_task)))
         top = ((w, n) for w, n in counts.most_common(per_task) if n > 1 and len(w) <= 64)
@@ -222,7 +234,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text
                 part = batch.slice(start, 512)
                 packed = [b"".join(
                     special[piece] if is_special
-                    else b"".join(map(known.__getitem__, WORDS.findall(piece)))
+                    else b"".join(map(known.__getitem__, split_words(piece)))
                     for piece, is_special in tokenizer.pieces(text))
                     for text in part.column("text").to_pylist()]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

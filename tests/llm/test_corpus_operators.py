@@ -230,3 +230,11 @@ def test_empty_tables(spark):
     assert line_dedup.remove_boilerplate_lines(docs).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages)).count() == 0
+
+
+def test_latin_texts_are_split_as_all_others():
+    latin = [c for c in map(chr, range(0x2100)) if not bpe.NOT_LATIN.match(c)]
+    assert len(latin) > 0x250
+    for c in latin:
+        for text in (f"a{c}b", f"1{c}2", f" {c}  x {c}", f".{c}.{c}{c}", f"'s{c}'ll"):
+            assert bpe.split_words(text) == bpe.WORDS.findall(text), hex(ord(c))

@@ -218,6 +218,18 @@ def test_boilerplate_lines(spark):
     assert {(r.text, r.n_removed) for r in found if r.doc_id in (None, 99, 100)} == {(None, 0), ("", 1), ("", 0)}
 
 
+def test_copied_texts_keep_their_lines(spark):
+    story = [(f"s{i}", "once\nupon a time" + " \n" * (i % 2)) for i in range(12)]
+    story += [("s0", f"once\nversion {i}") for i in range(12)]
+    mirrored = [(site, f"menu\npage {i}") for i in range(12) for site in ("a", "b")]
+    footers = [(f"s{(i + j) % 12}", f"about {i}\nfooter") for i in range(12) for j in range(3)]
+    rows = [(i, *r) for i, r in enumerate(story + mirrored + footers)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_boilerplate_lines(docs).collect()}
+    for i, _, text in rows:
+        assert found[i] == ((text.split("\n")[0], 1) if text.endswith("footer") else (text, 0))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     bench = spark.createDataFrame([], "item_id string, text string")

@@ -86,14 +86,14 @@ def count_tokens(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", te
     processor = load_model(model)
     words = frequent_pre_tokens(texts.select("text"), frequent)
     lengths = [len(ids) for ids in processor.encode(words, num_threads=1)] if words else []
-    table = spark.sparkContext.broadcast(("\0".join(words), pa.array(lengths, pa.int32())))
+    table = spark.sparkContext.broadcast((pa.array(words, pa.string()), pa.array(lengths, pa.int32())))
     shared_model = spark.sparkContext.broadcast(model)
     kind = texts.schema["id"].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = sentencepiece.SentencePieceProcessor(model_proto=shared_model.value)
-        joined, lengths = table.value
-        first = dict(zip(joined.split("\0"), lengths.to_pylist(), strict=False)) | {"": 1}
+        words, lengths = table.value
+        first = dict(zip(words.to_pylist(), lengths.to_pylist(), strict=True)) | {"": 1}
         known = dict(first)
         for batch in batches:
             n_bytes, n_tokens = [], []

@@ -103,6 +103,13 @@ def test_token_counts_match_the_library(spark):
         assert (r.n_bytes, r.n_tokens) == (len(text.encode()), len(model.encode(text)))
 
 
+def test_frequent_pre_tokens_may_hold_any_character(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    text = "a\0b incomprehensibilities x"
+    docs = spark.createDataFrame([(i, text) for i in range(4)], "doc_id long, text string").coalesce(1)
+    assert {r.n_tokens for r in token_counts.count_tokens(docs, PIECES).collect()} == {len(model.encode(text))}
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(spark):
     library = tokenizers.Tokenizer.from_file(BYTES)
     encoded = bpe.encode(documents(spark, ODD), BYTES, frequent=5, cached=4)

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,14 +55,13 @@ class Lattice:
             found.append((start + 1, weight, ""))
         return found
 
-    def log_probability(self, word: str) -> float:
-        """Natural log of the sum over all ways to cut the word, by forward recursion."""
-        text = SPACE + word
-        total = [-math.inf] * (len(text) + 1)
+    def forward(self, arcs: Callable[[int], list[tuple[int, float, str]]], length: int) -> list[float]:
+        """Natural log, for each place in a text, of the sum over all ways to get there."""
+        total = [-math.inf] * (length + 1)
         total[0] = 0.0
-        for start in range(len(text)):
+        for start in range(length):
             here = total[start]
-            for end, weight, _ in self.arcs(text, start):
+            for end, weight, _ in arcs(start):
                 new, old = here + weight, total[end]
                 if old == -math.inf:
                     total[end] = new
@@ -69,31 +69,33 @@ class Lattice:
                     total[end] = old + math.log1p(math.exp(new - old))
                 else:
                     total[end] = new + math.log1p(math.exp(old - new))
-        return total[-1]
+        return total
+
+    def log_probability(self, word: str) -> float:
+        """Natural log of the sum over all ways to cut the word, by forward recursion."""
+        text = SPACE + word
+        return self.forward(partial(self.arcs, text), len(text))[-1]
 
     def expected(self, word: str, into: dict[str, float]) -> None:
-        """Add how often each piece is expected in the word, over all ways to cut it."""
+        """Add how often each piece is expected in the word, over all ways to cut it.
+
+        Going back from the end, each place shares out its own probability among the pieces that
+        end there, so no number vanishes however long the word is.
+        """
         text = SPACE + word
-        if len(text) > 64:  # probabilities of longer words could vanish; their pieces are rare anyway
-            return
         n = len(text)
-        arcs = [[(end, math.exp(w), piece) for end, w, piece in self.arcs(text, i)] for i in range(n)]
-        forward, backward = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-        for i in range(n):
-            for end, p, _ in arcs[i]:
-                forward[end] += forward[i] * p
+        arcs = lru_cache(4096)(partial(self.arcs, text))  # bounded, for endless words
+        total = self.forward(arcs, n)
+        passed = [0.0] * n + [1.0]
         for i in range(n - 1, -1, -1):
-            backward[i] = sum(p * backward[end] for end, p, _ in arcs[i])
-        if not backward[0]:
-            return
-        for i in range(n):
-            scale = forward[i] / backward[0]
-            for end, p, piece in arcs[i]:
+            for end, weight, piece in arcs(i):
+                times = passed[end] * math.exp(total[i] + weight - total[end])
+                passed[i] += times
                 if piece:
-                    into[piece] = into.get(piece, 0.0) + scale * p * backward[end]
+                    into[piece] = into.get(piece, 0.0) + times
                 else:
                     for b in text[i].encode():
-                        into[f"<0x{b:02X}>"] = into.get(f"<0x{b:02X}>", 0.0) + scale * p * backward[end]
+                        into[f"<0x{b:02X}>"] = into.get(f"<0x{b:02X}>", 0.0) + times
 
 
 def vocabulary_weights(model_file: str) -> dict[str, float]:

@@ -196,6 +196,19 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isclose(math.exp(lattice.log_probability("é")), p["▁"] * p["<0xC3>"] * p["<0xA9>"])
 
 
+def test_pieces_are_counted_in_words_of_any_length():
+    weights = language_model.normalised({"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5, "<0xC3>": 1, "<0xA9>": 1})
+    p = {k: math.exp(v) for k, v in weights.items()}
+    lattice, short, long = language_model.Lattice(weights), {}, {}
+    lattice.expected("ab", short)
+    ways = p["▁"] * p["a"] * p["b"] + p["▁a"] * p["b"] + p["▁"] * p["ab"]
+    assert math.isclose(short["ab"], p["▁"] * p["ab"] / ways)
+    assert math.isclose(short["b"], 1 - short["ab"])
+    lattice.expected("abé" * 5000, long)
+    assert math.isclose(long["b"] + long["ab"], 5000, rel_tol=1e-6)
+    assert math.isclose(long["<0xA9>"], 5000, rel_tol=1e-6)
+
+
 def test_text_likelihood(spark):
     texts = [*ODD, *(" ".join(words_of(i, 80)) for i in range(60))]
     docs = documents(spark, texts)

@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from playmetrics.llm.bpe import WORDS, ByteBpe
 from playmetrics.llm.common import id_and_text, staged
@@ -135,21 +136,29 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id
     texts = id_and_text(docs, id_col, text_col)
     kind = texts.schema["id"].dataType.simpleString()
     with open(tokenizer_file, encoding="utf-8") as f:
-        bpe = ByteBpe(f.read())
+        definition = f.read()
+    bpe = ByteBpe(definition)
     special = bpe.special
     ranks = {token: i for i, token in enumerate(bpe.token_bytes) if token and i not in special.values()}
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, special))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, special, definition))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, special = shared.value
+        ranks, special, definition = shared.value
         encoding = tiktoken.Encoding("documents", pat_str=WORDS.pattern, mergeable_ranks=ranks,
                                      special_tokens=special)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # hundreds of thousands of spaces in a row; the slower library takes them
+                return Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 rows, pieces, starts, lengths, packed = [], [], [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(text), end_id], "<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         rows.append(row)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import (bpe, decontamination, exact_dedup, language_model, line_dedup, near_dedup,
-                             quality, token_counts, toxicity, warc)
+                             packing, quality, token_counts, toxicity, warc)
 from playmetrics.llm.common import fold, read_table
 
 TOKEN_LIMIT = 4096
@@ -104,3 +104,10 @@ def document_likelihood(spark: SparkSession, root: str, tokenizers: str | None =
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that ten or more sources have."""
     return line_dedup.remove_boilerplate_lines(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per piece of a document, its place among training sequences of 1,024 tokens; token 2 ends documents."""
+    pieces = packing.cut_documents(read_table(spark, root, "documents"),
+                                   tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=2)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -47,7 +47,8 @@ def test_exact_fillings():
 
 
 def test_documents_fill_sequences(spark):
-    texts = [None, "", "one", "one", "many words " * 900, "<|endoftext|>x", *(f"text {'of words ' * n}" for n in range(40))]
+    texts = [None, "", "one", "one", "many words " * 900, "<|endoftext|>x", " " * 1_500_000 + "x",
+             *(f"text {'of words ' * n}" for n in range(40))]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(None, "no id", 7), (1, "", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset int")
     cut = packing.cut_documents(docs, BYTES, end_id=2, capacity=64)

@@ -7,7 +7,10 @@ reporting zone is a fixed UTC offset applied arithmetically.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -138,24 +141,22 @@ def filing_range_predicate(first: date, last: date,
     return pred
 
 
-def filing_days_predicate(days, year="year", month="month", day="day") -> Column:
+def day_runs(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The runs of consecutive days that ``days`` consist of, as (first, last)."""
+    runs: list[tuple[date, date]] = []
+    for d in sorted(set(days)):
+        if runs and d == runs[-1][1] + timedelta(days=1):
+            runs[-1] = runs[-1][0], d
+        else:
+            runs.append((d, d))
+    return runs
+
+
+def filing_days_predicate(days: Iterable[date], year="year", month="month", day="day") -> Column:
     """Predicate selecting the filing directories of an arbitrary set of days,
     written as one range term per run of consecutive days."""
-    ordered = sorted(set(days))
-    if not ordered:
-        return F.lit(False)
-    runs, start, prev = [], ordered[0], ordered[0]
-    for d in ordered[1:]:
-        if d != prev + timedelta(days=1):
-            runs.append((start, prev))
-            start = d
-        prev = d
-    runs.append((start, prev))
-    pred = None
-    for a, b in runs:
-        term = filing_range_predicate(a, b, year, month, day)
-        pred = term if pred is None else pred | term
-    return pred
+    terms = [filing_range_predicate(a, b, year, month, day) for a, b in day_runs(days)]
+    return reduce(or_, terms) if terms else F.lit(False)
 
 
 def week_monday(d: date) -> date:

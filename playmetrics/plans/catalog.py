@@ -452,6 +452,13 @@ def backfill_reports(spark: SparkSession, root: str, request_id: int = 730000000
     return backfill(spark, _raw_path(root), _stores(spark, "backfill", root), first, last)
 
 
+def process_run_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome of every run request, after publishing the reports of all usable ones at once."""
+    from playmetrics.plans.requests import process_requests
+    return process_requests(spark, _raw_path(root), _stores(spark, "requests", root),
+                            Warehouse(spark, root).table("run_requests"))
+
+
 def resume_backfill(spark: SparkSession, root: str, request_id: int = 7300000000) -> DataFrame:
     """The backfill of a run request, going on where a stopped run of it left off.
 

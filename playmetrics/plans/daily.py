@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import logging
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -27,7 +28,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.functions.daykeys import (add_days_key, day_key, days_between, month_first,
+from playmetrics.functions.daykeys import (add_days_key, day_key, day_runs, days_between, month_first,
                                            month_last, parse_day_key, week_monday)
 from playmetrics.operators import activity, dedup, retention
 from playmetrics.operators.normalize import normalize_events
@@ -43,6 +44,8 @@ log = logging.getLogger("playmetrics")
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 WIDE_COLUMNS = [f.name for f in WIDE_RETENTION_SCHEMA.fields]
 
+Run = tuple[date, date]  # first and last of some consecutive days
+
 
 @dataclass
 class Stores:
@@ -84,23 +87,25 @@ def _period_filter(report: str, first: date, last: date) -> Column:
     return (F.col("report") == report) & F.col("date").between(lo, hi)
 
 
-def _reports(install: DataFrame, active: DataFrame, first: date, last: date,
-             week_days: tuple[date, date], month_days: tuple[date, date],
-             cohort_days: tuple[date, date] | None = None) -> DataFrame:
-    """Long rows: dnu and dau dated in ``[first, last]``, wau over ``week_days``,
-    mau over ``month_days``, retention returning in ``[first, last]`` (plus whole
-    cohorts installed in ``cohort_days`` when given)."""
-    lo, hi = day_key(first), day_key(last)
-    dnu = activity.dnu(install.where(F.col("date").between(lo, hi)))
-    dau = activity.active_users(active.where(F.col("date").between(lo, hi)))
-    wk = active.where(F.col("date").between(day_key(week_days[0]), day_key(week_days[1])))
-    wau = activity.active_users(dedup.active_detail_period(wk, "week"))
-    mo = active.where(F.col("date").between(day_key(month_days[0]), day_key(month_days[1])))
-    mau = activity.active_users(dedup.active_detail_period(mo, "month"))
+def _in_runs(key: Column, runs: list[Run]) -> Column:
+    """Whether a day key lies in one of ``runs``."""
+    return reduce(or_, (key.between(day_key(a), day_key(b)) for a, b in runs))
+
+
+def _reports(install: DataFrame, active: DataFrame, days: list[Run], week_days: list[Run], month_days: list[Run],
+             cohort_days: list[Run] | None = None) -> DataFrame:
+    """Long rows: dnu and dau dated in ``days``, wau over ``week_days``, mau over
+    ``month_days``, retention returning in ``days`` (plus whole cohorts installed
+    in ``cohort_days`` when given)."""
+    day = F.col("date")
+    dnu = activity.dnu(install.where(_in_runs(day, days)))
+    dau = activity.active_users(active.where(_in_runs(day, days)))
+    wau = activity.active_users(dedup.active_detail_period(active.where(_in_runs(day, week_days)), "week"))
+    mau = activity.active_users(dedup.active_detail_period(active.where(_in_runs(day, month_days)), "month"))
     ret = retention.retention_long(install, active)
-    keep = add_days_key("date", F.col("horizon")).between(lo, hi)
+    keep = _in_runs(add_days_key("date", F.col("horizon")), days)
     if cohort_days is not None:
-        keep = keep | F.col("date").between(day_key(cohort_days[0]), day_key(cohort_days[1]))
+        keep = keep | _in_runs(day, cohort_days)
     return (_to_long("dnu", dnu).unionByName(_to_long("dau", dau))
             .unionByName(_to_long("wau", wau)).unionByName(_to_long("mau", mau))
             .unionByName(_to_long("retention", ret.where(keep))))
@@ -139,9 +144,9 @@ def _publish(stores: Stores, rows: DataFrame, periods) -> int:
     return stores.reports.replace_where(_any_of(periods), rows, _period_days(periods))
 
 
-def _returning_in(first: date, last: date):
-    """Predicate for the retention cells whose return day lies in ``[first, last]``."""
-    return lambda cohort_day, n: add_days_key(cohort_day, n).between(day_key(first), day_key(last))
+def _returning_in(days: list[Run]):
+    """Predicate for the retention cells whose return day lies in ``days``."""
+    return lambda cohort_day, n: _in_runs(add_days_key(cohort_day, n), days)
 
 
 def _merge_retention(stores: Stores, long_rows: DataFrame, cohorts: list[int], clear) -> int:
@@ -185,12 +190,12 @@ def run_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> Dat
 
     keys = [day_key(x) for x in needed]
     install, active = stores.install.read(keys), stores.active.read(keys)
-    rows = _reports(install, active, d, d, (monday, d), (first, d))
+    rows = _reports(install, active, [(d, d)], [(monday, d)], [(first, d)])
     periods = [("dnu", d, d), ("dau", d, d), ("wau", monday, monday), ("mau", first, first),
                ("retention", d, d)]
     version = _publish(stores, rows, periods)
     _merge_retention(stores, _published(stores, version, [("retention", d, d)]), cohorts_returning(d, d),
-                     clear=_returning_in(d, d))
+                     clear=_returning_in([(d, d)]))
     log.info("daily run %s finished in %.1f s", day, time.monotonic() - started)
     return _published(stores, version, periods)
 
@@ -204,7 +209,7 @@ def _ledger_step(spark: SparkSession, ledger: str | None, step: str, action):
     if files.exists(spark, marker):
         return json.loads(files.read_text(spark, marker))
     value = action()
-    files.write_text(spark, marker, json.dumps(value))
+    files.publish_text(spark, marker, json.dumps(value))
     return value
 
 
@@ -217,36 +222,45 @@ def open_ledger(spark: SparkSession, home: str) -> str:
 
 
 def finish_ledger(spark: SparkSession, ledger: str) -> None:
-    files.write_text(spark, f"{ledger}/finished", "")
+    files.publish_text(spark, f"{ledger}/finished", "")
 
 
 def backfill(spark: SparkSession, raw_path: str, stores: Stores, first: date, last: date,
              ledger: str | None = None, periods_up_to_last: bool = False, days_per_step: int = 31) -> DataFrame:
-    """Compute every report for filing days ``first`` .. ``last`` in one pass.
-
-    Reads each needed filing day once: the range, the 30 days before it (cohorts)
-    and the whole weeks and months it touches.  The range's detail goes straight to
-    its store, that of the days around it to a table in ``ledger`` (or a fresh
-    folder), ``days_per_step`` days at a time.  With ``ledger``, each step records its
-    completion, so a restarted run redoes only unfinished steps and every store
-    ends as after one uninterrupted run.  ``periods_up_to_last`` counts weeks and
-    months only over filing days up to ``last``, as a day-by-day run ending on
-    ``last`` would leave them.
+    """Compute every report for filing days ``first`` .. ``last`` in one pass, as ``backfill_days`` does.
+
+    ``periods_up_to_last`` counts weeks and months only over filing days up to ``last``, as a
+    day-by-day run ending on ``last`` would leave them.
+    """
+    return backfill_days(spark, raw_path, stores, days_between(first, last), ledger=ledger,
+                         up_to=last if periods_up_to_last else None, days_per_step=days_per_step)
+
+
+def backfill_days(spark: SparkSession, raw_path: str, stores: Stores, days: Iterable[date],
+                  ledger: str | None = None, up_to: date | None = None, days_per_step: int = 31) -> DataFrame:
+    """Compute every report for a set of filing days, which may have gaps, in one pass.
+
+    Reads each needed filing day once: ``days``, the cohort days before them and the whole
+    weeks and months they touch.  The detail of ``days`` goes straight to its store, that of
+    the days around them to a table in ``ledger`` (or a fresh folder), ``days_per_step`` days
+    at a time.  With ``ledger``, each step records its completion, so a restarted run redoes
+    only unfinished steps and every store ends as after one uninterrupted run.  Weeks and
+    months are counted over filing days up to ``up_to``, if given.
     """
     work = ledger or job_folder(spark, "backfill")
-    lo = min(first - timedelta(days=max(HORIZONS)), week_monday(first), month_first(first))
-    week_hi, month_hi = week_monday(last) + timedelta(days=6), month_last(last)
-    if periods_up_to_last:
-        week_hi = month_hi = last
-    hi = max(week_hi, month_hi)
-    one = timedelta(days=1)
+    days = sorted(set(days))
+    weeks = {monday + timedelta(days=i) for monday in map(week_monday, days) for i in range(7)}
+    months = {d for first in set(map(month_first, days)) for d in days_between(first, month_last(first))}
+    if up_to is not None:
+        weeks, months = ({d for d in period if d <= up_to} for period in (weeks, months))
+    cohorts = {d - timedelta(days=n) for d in days for n in HORIZONS}
+    around = sorted((weeks | months | cohorts) - set(days))
 
     near_install = DayTable(spark, f"{work}/install_detail", NORMALIZED_SCHEMA)
     near_active = DayTable(spark, f"{work}/active_detail", NORMALIZED_SCHEMA)
-    for days, tables in ((days_between(first, last), (stores.install, stores.active)),
-                         (days_between(lo, first - one) + days_between(last + one, hi), (near_install, near_active))):
-        for i in range(0, len(days), days_per_step):
-            group = days[i:i + days_per_step]
+    for wanted, tables in ((days, (stores.install, stores.active)), (around, (near_install, near_active))):
+        for i in range(0, len(wanted), days_per_step):
+            group = wanted[i:i + days_per_step]
 
             def build():
                 _build_detail(spark, raw_path, group, *tables)
@@ -254,17 +268,18 @@ def backfill(spark: SparkSession, raw_path: str, stores: Stores, first: date, la
 
             _ledger_step(spark, ledger, f"detail-{day_key(group[0])}-{day_key(group[-1])}", build)
 
-    inside = [day_key(x) for x in days_between(first, last)]
+    inside = [day_key(x) for x in days]
     install = stores.install.read(inside).unionByName(near_install.read())
     active = stores.active.read(inside).unionByName(near_active.read())
-    rows = _reports(install, active, first, last, (week_monday(first), week_hi), (month_first(first), month_hi))
-    periods = [("dnu", first, last), ("dau", first, last),
-               ("wau", week_monday(first), week_monday(last)),
-               ("mau", month_first(first), month_first(last)), ("retention", first, last)]
+    runs, week_runs, month_runs = day_runs(days), day_runs(weeks), day_runs(months)
+    rows = _reports(install, active, runs, week_runs, month_runs)
+    returning = [("retention", a, b) for a, b in runs]
+    periods = [*((report, a, b) for report in ("dnu", "dau") for a, b in runs),
+               *(("wau", week_monday(a), week_monday(b)) for a, b in week_runs),
+               *(("mau", month_first(a), month_first(b)) for a, b in month_runs), *returning]
     version = _ledger_step(spark, ledger, "reports", lambda: _publish(stores, rows, periods))
     _ledger_step(spark, ledger, "retention", lambda: _merge_retention(
-        stores, _published(stores, version, [("retention", first, last)]), cohorts_returning(first, last),
-        clear=_returning_in(first, last)))
+        stores, _published(stores, version, returning), sorted(map(day_key, cohorts)), clear=_returning_in(runs)))
     return _published(stores, version, periods)
 
 
@@ -288,7 +303,7 @@ def rerun_day(spark: SparkSession, raw_path: str, stores: Stores, day: int) -> D
 
     keys = [day_key(x) for x in needed]
     install, active = stores.install.read(keys), stores.active.read(keys)
-    rows = _reports(install, active, d, d, (monday, sunday), (first, end), cohort_days=(d, d))
+    rows = _reports(install, active, [(d, d)], [(monday, sunday)], [(first, end)], cohort_days=[(d, d)])
     k = day_key(d)
     periods = [("dnu", d, d), ("dau", d, d), ("wau", monday, monday), ("mau", first, first),
                ("retention", d, d)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions.daykeys import day_key, days_between, parse_day_key
+from playmetrics.sources.database import connect, in_transaction
 from playmetrics.sources.day_table import DayTable
 
 
@@ -117,22 +118,5 @@ class JdbcReportStore:
         rows.where(in_period(first, last)).write.jdbc(
             self.url, staging, mode="overwrite", properties=self.properties)
         clear, fill = period_sql(self.quote, self.table, staging, self.schema.fieldNames())
-        jvm = self.spark._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            if k in ("user", "password"):
-                props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
-        try:
-            conn.setAutoCommit(False)
-            delete = conn.prepareStatement(clear)
-            delete.setInt(1, int(first))
-            delete.setInt(2, int(last))
-            delete.executeUpdate()
-            conn.prepareStatement(fill).executeUpdate()
-            conn.commit()
-        except Exception:
-            conn.rollback()
-            raise
-        finally:
-            conn.close()
+        in_transaction(connect(self.spark, self.url, self.properties),
+                       [(clear, (int(first), int(last))), (fill, ())])

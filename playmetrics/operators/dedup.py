@@ -45,6 +45,14 @@ def active_detail(events: DataFrame) -> DataFrame:
     return first_per(activity_events(events), (*USER, "date"), ("timestamp", *ACTIVE_TIEBREAK))
 
 
+def detail_candidates(events: DataFrame) -> DataFrame:
+    """The earliest install row and the earliest active row of each user and day.
+
+    The install rows among them are the install detail, and ``active_detail`` of them is that of all events.
+    """
+    return first_per(activity_events(events), (*USER, "date", "action_type"), ("timestamp", *ACTIVE_TIEBREAK))
+
+
 def rekey_period(detail: DataFrame, period: str) -> DataFrame:
     """Replace ``date`` by its week's Monday (``week``) or month's first day (``month``)."""
     if period == "week":

@@ -2,10 +2,9 @@
 
 A cohort is the set of users installing on one day with the same install-time
 dimensions.  A user returns on horizon N when it has activity exactly N calendar
-days after the install day.  Each install row is expanded into its nine return
-days before the shuffle and matched to the (unique) activity keys with an
-equi-join, so the number of joins does not grow with the number of horizons and
-no per-user pairs of days are ever formed.
+days after the install day.  Each user's activity is a bitmap with one bit a day,
+cut into blocks of 64 days; an install row is joined to the one or two blocks that
+its horizons reach and tests all horizons there.  No per-user pairs of days are formed.
 """
 
 from __future__ import annotations
@@ -19,31 +18,48 @@ from playmetrics.functions.daykeys import add_days_key, key_to_date
 from playmetrics.schema import DIMS, HORIZONS, USER
 
 
-def _horizon_array(horizons: Sequence[int]) -> Column:
-    return F.array(*[F.lit(int(n)) for n in horizons])
+BLOCK = 64  # days in a bitmap, the bits of a long
 
 
-def expand_cohort(install_detail: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Install rows with their dimensions, one row per horizon and its return day."""
-    return (install_detail
-            .select(*USER, *[c for c in DIMS if c not in USER],
-                    F.explode(_horizon_array(horizons)).alias("horizon"))
-            .withColumn("return_date", add_days_key("date", F.col("horizon"))))
+def active_days(active_detail: DataFrame) -> DataFrame:
+    """(udid, app_id, block, days): each user's activity days as bitmaps.
+
+    Repeated days set the same bit, so the input need not be distinct, and rows combine before the shuffle.
+    """
+    day = F.unix_date(key_to_date("date"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(BLOCK)))
+    return active_detail.groupBy(*USER, F.floor(day / BLOCK).alias("block")).agg(F.bit_or(bit).alias("days"))
+
+
+def with_returns(install_detail: DataFrame, active_detail: DataFrame,
+                 horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Install rows with ``returns``, the horizons on which their users were active.
+
+    A row appears once for each bitmap that its horizons reach; ``first`` marks the one
+    to count it by.  Plain equality on the user key: a NULL device or app never matches.
+    """
+    day = F.unix_date(key_to_date("date"))
+    reached = [F.floor((day + int(n)) / BLOCK) for n in (min(horizons), max(horizons))]
+    rows = install_detail.select(*USER, *[c for c in DIMS if c not in USER], day.alias("_day"),
+                                 F.posexplode_outer(F.sequence(*reached)).alias("_nth", "block"))
 
+    def active(n: Column) -> Column:
+        bit = F.col("_day") + n - F.col("block") * BLOCK
+        return bit.between(0, BLOCK - 1) & (
+            F.call_function("shiftright", "days", bit.cast("int")).bitwiseAND(F.lit(1).cast("long")) == 1)
 
-def activity_keys(active_detail: DataFrame) -> DataFrame:
-    """(udid, app_id, return_date) of each user's activity days."""
-    return active_detail.select(*USER, F.col("date").alias("return_date"))
+    return (rows.join(active_days(active_detail), [*USER, "block"], "left")
+            .withColumn("first", F.coalesce(F.col("_nth"), F.lit(0)) == 0)
+            .withColumn("returns", F.array_compact(F.array(*[F.when(active(F.lit(int(n))), int(n)) for n in horizons])))
+            .drop("_day", "_nth", "block", "days"))
 
 
 def cohort_returners(install_detail: DataFrame, active_detail: DataFrame,
                      horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Installers active again exactly N days after installing, with install dimensions.
-
-    Plain equality on the user key: a NULL device or app never matches.
-    """
-    return expand_cohort(install_detail, horizons).join(
-        activity_keys(active_detail), [*USER, "return_date"], "left_semi")
+    """Installers active again exactly N days after installing, with install dimensions."""
+    return (with_returns(install_detail, active_detail, horizons)
+            .withColumn("horizon", F.explode("returns")).drop("first", "returns")
+            .withColumn("return_date", add_days_key("date", F.col("horizon"))))
 
 
 def retained_day_n(returners: DataFrame) -> DataFrame:
@@ -68,24 +84,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
                          *[F.col(f"_r.{c}") for c in rest_r])
 
 
-def flag_returns(install_detail: DataFrame, active_detail: DataFrame,
-                 horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Install rows once per horizon, with ``_hit`` = 1 where the user was active on that day."""
-    return expand_cohort(install_detail, horizons).join(
-        activity_keys(active_detail).withColumn("_hit", F.lit(1)), [*USER, "return_date"], "left")
+def cohort_counts(install_detail: DataFrame, active_detail: DataFrame,
+                  horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """One row per cohort: its size and the users that returned on each horizon (0 if none)."""
+    return with_returns(install_detail, active_detail, horizons).groupBy(*DIMS).agg(
+        F.count_if("first").alias("dnu"),
+        *[F.count_if(F.array_contains("returns", int(n))).alias(f"retained_num_{n}") for n in horizons])
 
 
 def retention_long(install_detail: DataFrame, active_detail: DataFrame,
                    horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Long retention: cohort dimensions, horizon, cohort size and retained users.
 
-    Each horizon holds every install row of its cohort once, so one aggregation gives
-    both the cohort's size and its returners.  Horizons without returners are left out.
+    Horizons without returners are left out.
     """
-    return (flag_returns(install_detail, active_detail, horizons)
-            .groupBy(*DIMS, "horizon")
-            .agg(F.count(F.lit(1)).cast("long").alias("dnu"), F.count("_hit").cast("long").alias("retained_num"))
-            .where(F.col("retained_num") > 0))
+    return _stack(cohort_counts(install_detail, active_detail, horizons), horizons).where(F.col("retained_num") > 0)
+
+
+def _stack(wide: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One row per cohort and horizon from one column per horizon."""
+    cells = F.array(*[F.struct(F.lit(int(n)).alias("horizon"), F.col(f"retained_num_{n}").alias("retained_num"))
+                      for n in horizons])
+    return wide.select(*DIMS, "dnu", F.inline(cells)).select(*DIMS, "horizon", "dnu", "retained_num")
 
 
 def cohort_days_for(day_key: int, horizons: Sequence[int] = HORIZONS) -> list[int]:
@@ -113,21 +133,13 @@ def retention_for_day(install_detail: DataFrame, active_detail: DataFrame, day_k
 def retention_wide(install_detail: DataFrame, active_detail: DataFrame,
                    horizons: Sequence[int] = HORIZONS, dense: bool = False,
                    as_of: int | Column | None = None) -> DataFrame:
-    """One row per cohort: size and one retained-user column per horizon, in one pass.
-
-    The cohort is expanded by horizon, left-joined to activity keys, and a single
-    aggregation yields the cohort size and every horizon's count.
+    """One row per cohort: size and one retained-user column per horizon.
 
     ``dense=False``: cohorts with at least one returner; cells with no returner are NULL.
     ``dense=True``: every cohort dated on or before ``as_of``; reached horizons hold
     their count (0 allowed); horizons whose return day is after ``as_of`` are NULL.
     """
-    flagged = flag_returns(install_detail, active_detail, horizons)
-    first = int(horizons[0])
-    cells = [F.sum(F.when(F.col("horizon") == int(n), F.coalesce(F.col("_hit"), F.lit(0))))
-             .cast("long").alias(f"retained_num_{n}") for n in horizons]
-    wide = flagged.groupBy(*DIMS).agg(
-        F.count(F.when(F.col("horizon") == first, True)).cast("long").alias("dnu"), *cells)
+    wide = cohort_counts(install_detail, active_detail, horizons)
     names = [f"retained_num_{n}" for n in horizons]
     if dense:
         limit = as_of if isinstance(as_of, Column) else F.lit(as_of)
@@ -179,13 +191,7 @@ def upsert_wide(store: DataFrame, source_long: DataFrame, horizons: Sequence[int
 
 def retention_rates(dense_wide: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per cohort and reached horizon with the retained share of the cohort."""
-    stacked = dense_wide.select(
-        *DIMS, "dnu",
-        F.explode(F.array(*[F.struct(F.lit(int(n)).alias("horizon"),
-                                     F.col(f"retained_num_{n}").alias("retained_num"))
-                            for n in horizons])).alias("_c"))
-    return (stacked.select(*DIMS, F.col("_c.horizon").alias("horizon"), "dnu",
-                           F.col("_c.retained_num").alias("retained_num"))
+    return (_stack(dense_wide, horizons)
             .where(F.col("retained_num").isNotNull())
             .withColumn("rate", (F.col("retained_num") / F.col("dnu")).cast("double")))
 

@@ -25,6 +25,7 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,11 +118,19 @@ def cohorts_returning(first: date, last: date) -> list[int]:
 
 
 def _build_detail(spark: SparkSession, raw_path: str, days: list[date], install: DayTable, active: DayTable) -> None:
-    """Replace the detail of the given filing days by what the log holds now."""
+    """Replace the detail of the given filing days by what the log holds now.
+
+    The log is read once: the rows that either table may take are picked together and kept on the
+    executors until both are written (a lost executor's share is picked again).
+    """
     events = normalize_events(read_raw_days(spark, raw_path, days))
+    picked = dedup.detail_candidates(events).persist(StorageLevel.MEMORY_AND_DISK)
     keys = [day_key(x) for x in days]
-    install.replace(dedup.install_detail(events), keys)
-    active.replace(dedup.active_detail(events), keys)
+    try:
+        install.replace(dedup.install_events(picked), keys)
+        active.replace(dedup.active_detail(picked), keys)
+    finally:
+        picked.unpersist()
 
 
 def _any_of(periods) -> Column:
@@ -242,8 +251,8 @@ def backfill_days(spark: SparkSession, raw_path: str, stores: Stores, days: Iter
 
     Reads each needed filing day once: ``days``, the cohort days before them and the whole
     weeks and months they touch.  The detail of ``days`` goes straight to its store, that of
-    the days around them to a table in ``ledger`` (or a fresh folder), ``days_per_step`` days
-    at a time.  With ``ledger``, each step records its completion, so a restarted run redoes
+    the days around them to a table in ``ledger`` (or a fresh folder), about
+    ``days_per_step`` days at a time.  With ``ledger``, each step records its completion, so a restarted run redoes
     only unfinished steps and every store ends as after one uninterrupted run.  Weeks and
     months are counted over filing days up to ``up_to``, if given.
     """
@@ -259,8 +268,11 @@ def backfill_days(spark: SparkSession, raw_path: str, stores: Stores, days: Iter
     near_install = DayTable(spark, f"{work}/install_detail", NORMALIZED_SCHEMA)
     near_active = DayTable(spark, f"{work}/active_detail", NORMALIZED_SCHEMA)
     for wanted, tables in ((days, (stores.install, stores.active)), (around, (near_install, near_active))):
-        for i in range(0, len(wanted), days_per_step):
-            group = wanted[i:i + days_per_step]
+        steps = max(round(len(wanted) / days_per_step), 1)
+        for i in range(steps):
+            group = wanted[i * len(wanted) // steps:(i + 1) * len(wanted) // steps]
+            if not group:
+                continue
 
             def build():
                 _build_detail(spark, raw_path, group, *tables)

@@ -12,9 +12,11 @@ over a space, so a text's probability is the product of its words'.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from playmetrics.llm.common import id_and_text, in_batches, rows_of, staged
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 SPACE = "▁"
+BYTE_PIECE = re.compile(r"<0x[0-9A-F]{2}>\Z")
 SMOOTHING = 0.1  # of the word-count baseline
 
 
@@ -35,67 +38,134 @@ def words(text: str) -> list[str]:
 
 
 class Lattice:
-    """Pieces with natural-log probabilities; characters outside the vocabulary use byte pieces."""
+    """Pieces with natural-log probabilities; characters outside the vocabulary use byte pieces.
 
-    def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max((len(p) for p in pieces if not p.startswith("<0x")), default=1)
+    The pieces form a trie, and the ways to cut many words are followed at once: first every place of
+    every word goes down the trie, then one step a place adds up what leads there.
+    """
 
-    def arcs(self, text: str, start: int) -> list[tuple[int, float, str]]:
-        """Pieces that begin at ``start``: where they end, their weights, the pieces."""
+    def __init__(self, pieces: dict[str, float]):
+        self.byte_weights = np.array([pieces.get(f"<0x{b:02X}>", -math.inf) for b in range(256)])
+        whole = {p: w for p, w in pieces.items() if not BYTE_PIECE.match(p)}
+        alphabet = sorted(set("".join(whole)))
+        self.width = len(alphabet) + 1
+        self.letter = np.zeros(0x110000, np.int16)  # 0: in no piece
+        self.letter[[ord(c) for c in alphabet]] = range(1, self.width)
+        nodes = {p[:i]: 0 for p in whole for i in range(1, len(p) + 1)}
+        for number, prefix in enumerate(nodes, 1):
+            nodes[prefix] = number
+        nodes[""] = 0
+        self.names = [""] * len(nodes)
+        self.weights = np.full(len(nodes), -math.inf)
+        for piece, weight in whole.items():
+            self.names[nodes[piece]] = piece
+            self.weights[nodes[piece]] = weight
+        del nodes[""]
+        branch = np.array([nodes.get(p[:-1], 0) * self.width + int(self.letter[ord(p[-1])]) for p in nodes], np.int64)
+        order = np.argsort(branch)
+        self.branches, self.children = branch[order], order + 1
+
+    def arcs(self, texts: list[str]) -> "Arcs":
+        """All pieces at all places of some words, by the place in its word where each begins."""
+        text = "".join(f"{SPACE}{t}\0" for t in texts)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
+        last = np.cumsum(sizes) - 1
+        place = np.arange(len(codes)) - np.repeat(last + 1 - sizes, sizes)
+        letters = self.letter[codes].astype(np.int64)
+        letters[last] = 0
+        inside = np.ones(len(codes), bool)
+        inside[last] = False
+        start = np.flatnonzero(inside)
+        end, node = start, np.zeros(len(start), np.int64)
         found = []
-        get = self.pieces.get
-        for end in range(start + 1, min(start + self.longest, len(text)) + 1):
-            piece = text[start:end]
-            weight = get(piece)
-            if weight is not None:
-                found.append((end, weight, piece))
-        if not found or found[0][0] != start + 1:
-            weight = sum(self.pieces[f"<0x{b:02X}>"] for b in text[start].encode())
-            found.append((start + 1, weight, ""))
-        return found
-
-    def forward(self, arcs: Callable[[int], list[tuple[int, float, str]]], length: int) -> list[float]:
-        """Natural log, for each place in a text, of the sum over all ways to get there."""
-        total = [-math.inf] * (length + 1)
-        total[0] = 0.0
-        for start in range(length):
-            here = total[start]
-            for end, weight, _ in arcs(start):
-                new, old = here + weight, total[end]
-                if old == -math.inf:
-                    total[end] = new
-                elif old > new:
-                    total[end] = old + math.log1p(math.exp(new - old))
-                else:
-                    total[end] = new + math.log1p(math.exp(old - new))
+        while len(start):
+            sought = node * self.width + letters[end]
+            at = np.minimum(np.searchsorted(self.branches, sought), len(self.branches) - 1)
+            goes_on = self.branches[at] == sought
+            start, end, node = start[goes_on], end[goes_on] + 1, self.children[at[goes_on]]
+            ends_here = self.weights[node] > -math.inf
+            found.append((start[ends_here], end[ends_here], node[ends_here]))
+            if len(found) == 1:
+                inside[found[0][0]] = False
+        other = np.flatnonzero(inside)  # characters that are no piece
+        found.append((other, other + 1, np.zeros(len(other), np.int64)))
+        start, end, node = map(np.concatenate, zip(*found, strict=True))
+        weight = self.weights[node]
+        kinds, kind = np.unique(codes[other], return_inverse=True)
+        spelt = [np.frombuffer(chr(c).encode(), np.uint8) for c in kinds]
+        weight[len(weight) - len(other):] = np.array([self.byte_weights[b].sum() for b in spelt])[kind]
+        order = np.argsort(place[start], kind="stable")
+        steps = np.searchsorted(place[start[order]], np.arange(sizes.max(initial=1)))
+        return Arcs(start[order], end[order], node[order], weight[order], steps, last + 1 - sizes, last, codes)
+
+    def log_probabilities(self, texts: list[str]) -> np.ndarray:
+        """Natural log, for each word, of the sum over all ways to cut it."""
+        return np.concatenate([np.zeros(0), *(a.forward()[a.last] for a in map(self.arcs, in_portions(texts)))])
+
+    def expected(self, texts: list[str]) -> dict[str, float]:
+        """How often each piece is expected in the words, over all ways to cut them."""
+        pieces, by_bytes = np.zeros(len(self.names)), np.zeros(256)
+        for arcs in map(self.arcs, in_portions(texts)):
+            times = arcs.expected()
+            pieces += np.bincount(arcs.node, times, len(pieces))
+            other = arcs.node == 0
+            kinds, kind = np.unique(arcs.codes[arcs.start[other]], return_inverse=True)
+            for code, n in zip(kinds, np.bincount(kind, times[other], len(kinds)), strict=True):
+                np.add.at(by_bytes, np.frombuffer(chr(code).encode(), np.uint8), n)
+        found = {self.names[i]: float(pieces[i]) for i in np.flatnonzero(pieces[1:]) + 1}
+        return found | {f"<0x{b:02X}>": float(by_bytes[b]) for b in np.flatnonzero(by_bytes)}
+
+
+@dataclass
+class Arcs:
+    """Pieces in words that stand one after the other; ``steps`` says where each place's pieces begin."""
+
+    start: np.ndarray
+    end: np.ndarray
+    node: np.ndarray
+    weight: np.ndarray
+    steps: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    codes: np.ndarray
+
+    def by_place(self) -> list[slice]:
+        return [slice(a, b) for a, b in pairwise([*self.steps.tolist(), len(self.start)]) if a < b]
+
+    def forward(self) -> np.ndarray:
+        """Natural log, for each place, of the sum over all ways to get there."""
+        total = np.full(len(self.codes), -math.inf)
+        total[self.first] = 0.0
+        for step in self.by_place():  # within a step, all ends differ
+            end = self.end[step]
+            total[end] = np.logaddexp(total[end], total[self.start[step]] + self.weight[step])
         return total
 
-    def log_probability(self, word: str) -> float:
-        """Natural log of the sum over all ways to cut the word, by forward recursion."""
-        text = SPACE + word
-        return self.forward(partial(self.arcs, text), len(text))[-1]
-
-    def expected(self, word: str, into: dict[str, float]) -> None:
-        """Add how often each piece is expected in the word, over all ways to cut it.
-
-        Going back from the end, each place shares out its own probability among the pieces that
-        end there, so no number vanishes however long the word is.
-        """
-        text = SPACE + word
-        n = len(text)
-        arcs = lru_cache(4096)(partial(self.arcs, text))  # bounded, for endless words
-        total = self.forward(arcs, n)
-        passed = [0.0] * n + [1.0]
-        for i in range(n - 1, -1, -1):
-            for end, weight, piece in arcs(i):
-                times = passed[end] * math.exp(total[i] + weight - total[end])
-                passed[i] += times
-                if piece:
-                    into[piece] = into.get(piece, 0.0) + times
-                else:
-                    for b in text[i].encode():
-                        into[f"<0x{b:02X}>"] = into.get(f"<0x{b:02X}>", 0.0) + times
+    def expected(self) -> np.ndarray:
+        """How often each piece is used.  Going back from the end, each place shares out its own
+        probability among the pieces that end there, so no number vanishes however long a word is."""
+        total = self.forward()
+        times = np.exp(total[self.start] + self.weight - total[self.end])
+        passed = np.zeros(len(self.codes))
+        passed[self.last] = 1.0
+        for step in reversed(self.by_place()):
+            times[step] *= passed[self.end[step]]
+            np.add.at(passed, self.start[step], times[step])
+        return times
+
+
+def in_portions(texts: list[str], most: int = 1 << 19) -> Iterator[list[str]]:
+    """The words in groups of at most ``most`` characters; a longer word is a group of its own."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > most:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
 
 
 def vocabulary_weights(model_file: str) -> dict[str, float]:
@@ -118,18 +188,18 @@ def normalised(weights: dict[str, float]) -> dict[str, float]:
     return {p: math.log(w / total) for p, w in weights.items()}
 
 
-def refitted(distinct_words: DataFrame, pieces: Broadcast) -> dict[str, float]:
+def refitted(distinct_words: DataFrame, pieces: dict[str, float], lattice: Broadcast) -> dict[str, float]:
     """One pass of expectation maximisation: piece weights from how often the words use each piece."""
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, total = Lattice(pieces.value), {}
-        for (word,) in rows_of(batches, "word"):
-            lattice.expected(word, total)
+        total: Counter[str] = Counter()
+        for batch in batches:
+            total.update(lattice.value.expected(batch.column("word").to_pylist()))
         yield from in_batches(total.items(), pa.schema([("piece", pa.string()), ("n", pa.float64())]))
 
     expected = (distinct_words.mapInArrow(expect, "piece string, n double")
                 .groupBy("piece").agg(F.sum("n").alias("n")))
     found = {r.piece: r.n for r in expected.collect()}  # at most one row per vocabulary piece
-    return normalised({p: found.get(p, 0.0) + 0.01 for p in pieces.value})
+    return normalised({p: found.get(p, 0.0) + 0.01 for p in pieces})
 
 
 def text_likelihood(docs: DataFrame, model_file: str, *, training: Column, id_col: str = "doc_id",
@@ -174,22 +244,19 @@ def text_likelihood(docs: DataFrame, model_file: str, *, training: Column, id_co
     discount = min(max(found.once / max(found.once + 2 * found.twice, 1), 0.1), 0.9)
     to_pieces = discount * found.types / tokens if tokens else 0.5
 
-    pieces = sc.broadcast(vocabulary_weights(model_file))
+    pieces = vocabulary_weights(model_file)
+    lattice = sc.broadcast(Lattice(pieces))
     learnt = counts.filter(n > 0).select("word")
     for _ in range(passes):
-        pieces = sc.broadcast(refitted(learnt, pieces))
+        pieces = refitted(learnt, pieces, lattice)
+        lattice = sc.broadcast(Lattice(pieces))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(pieces.value)
         for batch in batches:
-            n = batch.column("n").to_numpy()
-            by_pieces = np.exp(np.array([lattice.log_probability(w.as_py()) for w in batch.column("word")]))
-            own = np.maximum(n - discount, 0) / max(tokens, 1)
+            own = np.maximum(batch.column("n").to_numpy() - discount, 0) / max(tokens, 1)
+            by_pieces = lattice.value.log_probabilities(batch.column("word").to_pylist())
             with np.errstate(divide="ignore"):
-                score = np.log10(own + to_pieces * by_pieces)
-            lost = ~np.isfinite(score)  # an endless word: its probability is below the smallest double
-            score[lost] = [math.log10(to_pieces or 1e-300) + lattice.log_probability(w.as_py()) / math.log(10)
-                           for w in batch.column("word").filter(pa.array(lost))]
+                score = np.logaddexp(np.log(own), math.log(to_pieces or 1e-300) + by_pieces) / math.log(10)
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(score)],
                                              names=["word", "n", "score"])
 

@@ -192,19 +192,47 @@ def test_lattice_sums_over_all_segmentations():
     p = {k: math.exp(v) for k, v in weights.items()}
     ways = p["▁"] * p["a"] * p["b"] + p["▁a"] * p["b"] + p["▁"] * p["ab"]
     lattice = language_model.Lattice(weights)
-    assert math.isclose(math.exp(lattice.log_probability("ab")), ways)
-    assert math.isclose(math.exp(lattice.log_probability("é")), p["▁"] * p["<0xC3>"] * p["<0xA9>"])
+    assert math.isclose(math.exp(lattice.log_probabilities(["ab"])[0]), ways)
+    assert math.isclose(math.exp(lattice.log_probabilities(["é"])[0]), p["▁"] * p["<0xC3>"] * p["<0xA9>"])
+
+
+def test_lattice_agrees_with_cutting_each_word_in_every_way():
+    rng = random.Random(5)
+    parts = {"".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)} - {"c"}
+    pieces = {"▁", "▁a", "▁ab", *parts, *(f"<0x{b:02X}>" for b in (0, 0x63, 0xC3, 0xA9))}
+    weights = language_model.normalised({p: rng.randint(1, 9) for p in sorted(pieces)})
+    found = ["", "\0", "c", "é", *("".join(rng.choices("abcé\0", [5, 5, 3, 1, 1], k=n % 9)) for n in range(200))]
+
+    def cuts(text):  # every way to cut it, as lists of pieces
+        if not text:
+            return [[]]
+        heads = [text[:i] for i in range(1, len(text) + 1) if text[:i] in weights]
+        ways = [[h, *rest] for h in heads for rest in cuts(text[len(h):])]
+        if text[0] not in weights:
+            ways += [[*(f"<0x{b:02X}>" for b in text[0].encode()), *rest] for rest in cuts(text[1:])]
+        return ways
+
+    lattice, expected = language_model.Lattice(weights), Counter()
+    for word, score in zip(found, lattice.log_probabilities(found), strict=True):
+        chances = [(math.exp(sum(weights[p] for p in way)), way) for way in cuts("▁" + word)]
+        total = sum(c for c, _ in chances)
+        assert math.isclose(score, math.log(total), rel_tol=1e-9)
+        for chance, way in chances:
+            for piece in way:
+                expected[piece] += chance / total
+    used = lattice.expected(found)
+    assert used.keys() == expected.keys()
+    assert all(math.isclose(used[p], expected[p], rel_tol=1e-9) for p in used)
 
 
 def test_pieces_are_counted_in_words_of_any_length():
     weights = language_model.normalised({"▁": 1, "a": 2, "b": 3, "ab": 4, "▁a": 5, "<0xC3>": 1, "<0xA9>": 1})
     p = {k: math.exp(v) for k, v in weights.items()}
-    lattice, short, long = language_model.Lattice(weights), {}, {}
-    lattice.expected("ab", short)
+    lattice = language_model.Lattice(weights)
+    short, long = lattice.expected(["ab"]), lattice.expected(["abé" * 5000])
     ways = p["▁"] * p["a"] * p["b"] + p["▁a"] * p["b"] + p["▁"] * p["ab"]
     assert math.isclose(short["ab"], p["▁"] * p["ab"] / ways)
     assert math.isclose(short["b"], 1 - short["ab"])
-    lattice.expected("abé" * 5000, long)
     assert math.isclose(long["b"] + long["ab"], 5000, rel_tol=1e-6)
     assert math.isclose(long["<0xA9>"], 5000, rel_tol=1e-6)
 

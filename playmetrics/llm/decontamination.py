@@ -12,10 +12,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.common import id_and_text
+from playmetrics.llm.common import id_and_text, release_memory
 
 #: Words are runs of digits, letters and non-ASCII characters; A-Z become lower case.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -133,6 +135,31 @@ def search_shard(texts: list[str], bench: Benchmark) -> list[tuple[int, list[dic
     return [(n, spans, items, int(m)) for (n, spans, items, _), m in zip(out, longest, strict=True)]
 
 
+def indexed(benchmark: DataFrame, item_col: str, text_col: str, window: int, most_bytes: int) -> Broadcast:
+    """All windows of a benchmark of at most ``most_bytes``, for every task."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).dropna()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > most_bytes:
+        raise ValueError(f"the benchmark has {size} bytes; search for at most {most_bytes} at once")
+    texts_of: dict[str, set[str]] = {}
+    for item, text in items.collect():
+        texts_of.setdefault(item, set()).add(text)
+    return benchmark.sparkSession.sparkContext.broadcast(Benchmark(texts_of, window))
+
+
+def shards(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SHARD_WORDS`` words; a longer text is one of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_pylist()
+        start, held = 0, 0
+        for stop, size in enumerate(sizes):
+            if held and held + size > 6 * SHARD_WORDS:
+                yield batch.slice(start, stop - start)
+                start, held = stop, 0
+            held += size
+        yield batch.slice(start)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                       window: int = 10, most_benchmark_bytes: int = 64 << 20) -> DataFrame:
@@ -145,37 +172,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "d
     out.  Rows that repeat an item id are further texts of that item.  The benchmark is sent to every
     task, so one of more than ``most_benchmark_bytes`` is refused; search for it in parts.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"),
-                             F.col(item_text_col).alias("text")).dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > most_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes; search for at most {most_benchmark_bytes} at once")
-    texts_of: dict[str, set[str]] = {}
-    for item, text in items.collect():
-        texts_of.setdefault(item, set()).add(text)
-    shared = docs.sparkSession.sparkContext.broadcast(Benchmark(texts_of, window))
+    shared = indexed(benchmark, item_col, item_text_col, window, most_benchmark_bytes)
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bench = shared.value
-        for batch in batches:
-            text = batch.column("text")
-            start = 0
-            while start < batch.num_rows:
-                stop, held = start, 0
-                while stop < batch.num_rows and held < 6 * SHARD_WORDS:
-                    held += text[stop].as_buffer().size
-                    stop += 1
-                found = search_shard(text.slice(start, stop - start).to_pylist(), bench)
+        for shard in shards(batches, "text"):
+            found = search_shard(shard.column("text").to_pylist(), shared.value)
+            if found:
                 n, hits, names, longest = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(start, stop - start), pa.array(n, pa.int64()),
-                     pa.array(hits, span), pa.array(names, pa.list_(pa.string())),
-                     pa.array(longest, pa.int64())],
+                    [shard.column("id"), pa.array(n, pa.int64()), pa.array(hits, span),
+                     pa.array(names, pa.list_(pa.string())), pa.array(longest, pa.int64())],
                     names=["id", "n_words", "hits", "items", "longest_match"])
-                start = stop
+        release_memory()
 
     return (rows.mapInArrow(search, f"id {kind}, n_words long, hits array<struct<start:int,end:int>>, "
                             "items array<string>, longest_match long").withColumnRenamed("id", id_col))
+
+
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
+                           item_col: str = "item_id", item_text_col: str = "text", window: int = 10,
+                           most_benchmark_bytes: int = 64 << 20) -> DataFrame:
+    """The rows of ``docs`` in which ``benchmark_matches`` finds nothing, unchanged; searched and
+    passed on in one go."""
+    shared = indexed(benchmark, item_col, item_text_col, window, most_benchmark_bytes)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, text_col):
+            found = search_shard([t or "" for t in shard.column(text_col).to_pylist()], shared.value)
+            yield shard.filter(pa.array([not hits for _, hits, _, _ in found], pa.bool_()))
+        release_memory()
+
+    return docs.mapInArrow(search, docs.schema)

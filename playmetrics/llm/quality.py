@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.common import id_and_text
+from playmetrics.llm.common import id_and_text, release_memory, small_parts
 from playmetrics.llm.labelled import class_weights, fit_logistic, labelled_texts, probability
 
 
@@ -46,24 +46,49 @@ class QualityModel:
     weights: np.ndarray
     calibration: np.ndarray
 
-    def margins(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.spread, -6, 6) @ self.weights[1:] + self.weights[0]
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(x)), np.clip((x - self.mean) / self.spread, -6, 6)])
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        return probability(self.calibration[0] + self.calibration[1] * self.margins(x))
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        margins = self.scaled(np.array([features(t or "") for t in texts])) @ self.weights
+        return probability(self.calibration[0] + self.calibration[1] * margins)
+
+
+@dataclass
+class Unlearnt:
+    """Stands in for a model where there are no examples of both labels."""
+
+    score: float
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        return np.full(len(texts), self.score)
+
+
+def products(x: np.ndarray) -> np.ndarray:
+    """Sums over rows of the products of any two columns, the upper triangle as one row."""
+    return (x.T @ x)[np.triu_indices(x.shape[1])]
+
+
+def mean_products(sums: np.ndarray, columns: int) -> np.ndarray:
+    """The square matrix of means behind such sums; the first column is all ones."""
+    upper = np.zeros((columns, columns))
+    upper[np.triu_indices(columns)] = sums / sums[0]
+    return upper + np.triu(upper, 1).T
 
 
 def learn_from_positives(positive: np.ndarray, unlabelled: np.ndarray, prior: float, *,
-                         steps: int = 600, rate: float = 0.02, ridge: float = 1e-4) -> np.ndarray:
-    """Weights (intercept first) that minimise the non-negative risk, by Adam on whole samples."""
-    p = np.column_stack([np.ones(len(positive)), positive])
-    u = np.column_stack([np.ones(len(unlabelled)), unlabelled])
-    w, first, second = np.zeros(p.shape[1]), 0.0, 0.0
+                         steps: int = 1500, rate: float = 0.01, ridge: float = 1e-3) -> np.ndarray:
+    """Weights (intercept first) that minimise the non-negative risk under squared loss, by Adam.
+
+    Both sides are given as mean products of features, which is all that squared loss needs, so a
+    step costs the same however many documents they stand for.
+    """
+    w, first, second = np.zeros(len(positive)), 0.0, 0.0
     for step in range(1, steps + 1):
-        zp, zu = p @ w, u @ w
-        on_bad = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        bad = u.T @ probability(zu) / len(u) - prior * (p.T @ probability(zp)) / len(p)
-        good = -prior * (p.T @ probability(-zp)) / len(p)
+        up, uu = positive @ w, unlabelled @ w
+        on_bad = (1 + 2 * uu[0] + w @ uu) - prior * (1 + 2 * up[0] + w @ up)
+        bad = 2 * (unlabelled[0] + uu) - 2 * prior * (positive[0] + up)
+        good = 2 * prior * (up - positive[0])
         gradient = (good + bad if on_bad >= 0 else -bad) + ridge * w
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
@@ -71,46 +96,76 @@ def learn_from_positives(positive: np.ndarray, unlabelled: np.ndarray, prior: fl
     return w
 
 
-def quality(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id",
-            text_col: str = "text", label_col: str = "quality", per_class: int = 4000) -> DataFrame:
-    """``id_col``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on) of every
-    row of ``docs``.
+def learn(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality", per_class: int = 4000) -> QualityModel | Unlearnt:
+    """A model of good text.
 
     ``training`` says, of the column ``id``, which rows may be learnt from.  At most ``per_class``
-    labelled rows of each label are, and as many unlabelled texts.  The share of good documents
-    among the labelled rows is the class prior.  Without examples of both labels every score is
-    that share (1 without any labels: nothing is known to be bad).  A NULL or empty text is scored
-    as a text without words; repeated rows and NULL ids each give a row.
+    labelled rows of each label are; they also set the scale of the features.  Unlabelled texts count
+    in full: the executors add up the products of their features.  The share of good documents among
+    the labelled rows is the class prior.  Without examples of both labels every score is that share
+    (1 without any labels: nothing is known to be bad).
     """
     texts, good, share = labelled_texts(docs, labels, id_col=id_col, text_col=text_col,
                                         label_col=label_col, training=training, per_class=per_class)
-    rows = id_and_text(docs, id_col, text_col)
     if len(set(good.tolist())) < 2:
-        scored = rows.select("id", F.lit(float(share) if len(good) else 1.0).alias("score"))
-    else:
-        # Hashes of ids are even, so a range of them is an unbiased sample of a known size.
-        usable = rows.filter(F.col("id").isNotNull()).filter(training)
-        chosen = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(per_class).distinct()
-        web = usable.join(F.broadcast(chosen), "id").select("id", "text").toArrow().sort_by("id")
-        x = np.array(list(map(features, texts)))
-        u = np.array(list(map(features, web.column("text").to_pylist())))
-        mean, spread = u.mean(0), u.std(0) + 1e-3
-        scaled = [np.clip((a - mean) / spread, -6, 6) for a in (x[good == 1], u)]
-        model = QualityModel(mean, spread, learn_from_positives(*scaled, share), np.array([0.0, 1.0]))
-        margin = np.column_stack([np.ones(len(x)), model.margins(x)])
-        model.calibration = fit_logistic(margin, good, class_weights(good, share), ridge=0.1)
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-        kind = rows.schema["id"].dataType.simpleString()
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
-            for batch in batches:
-                for start in range(0, batch.num_rows, 512):
-                    part = batch.slice(start, 512)
-                    x = np.array([features(t.as_py()) for t in part.column("text")])
-                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(model.scores(x))],
-                                                     names=["id", "score"])
-
-        scored = rows.mapInArrow(run, f"id {kind}, score double")
+        return Unlearnt(float(share) if len(good) else 1.0)
+    x = np.array(list(map(features, texts)))
+    model = QualityModel(x.mean(0), x.std(0) + 1e-3, np.zeros(x.shape[1] + 1), np.array([0.0, 1.0]))
+    scaled = model.scaled(x)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in small_parts(batches):
+            total = total + products(model.scaled(np.array(list(map(features, batch.column("text").to_pylist())))))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)],
+                                             names=["place", "total"])
+        release_memory()
+
+    usable = id_and_text(docs, id_col, text_col).filter(F.col("id").isNotNull()).filter(training)
+    # One row for each pair of features, whatever the number of documents.
+    sums = (usable.select("text").mapInArrow(add_up, "place int, total double")
+            .groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place"))
+    width = scaled.shape[1]
+    model.weights = learn_from_positives(mean_products(products(scaled[good == 1]), width),
+                                         mean_products(sums.column("total").to_numpy(), width), share)
+    margin = np.column_stack([np.ones(len(x)), scaled @ model.weights])
+    model.calibration = fit_logistic(margin, good, class_weights(good, share), ridge=0.1)
+    return model
+
+
+def quality(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id",
+            text_col: str = "text", **options) -> DataFrame:
+    """``id_col``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on) of every
+    row of ``docs``, by a model that ``learn`` makes of them (``options`` are passed on).
+
+    A NULL or empty text is scored as a text without words; repeated rows and NULL ids each give a row.
+    """
+    model = learn(docs, labels, training=training, id_col=id_col, text_col=text_col, **options)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = id_and_text(docs, id_col, text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_parts(batches):
+            scores = shared.value.scores(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores)], names=["id", "score"])
+        release_memory()
+
+    scored = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double")
     return scored.select(F.col("id").alias(id_col), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, *, training: Column, id_col: str = "doc_id",
+                   text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more, unchanged; judged and passed on in one go."""
+    model = learn(docs, labels, training=training, id_col=id_col, text_col=text_col, **options)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_parts(batches):
+            yield part.filter(pa.array(shared.value.scores(part.column(text_col).to_pylist()) >= 0.5))
+        release_memory()
+
+    return docs.mapInArrow(run, docs.schema)

@@ -10,6 +10,7 @@ executor costs only work of the current stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmetrics.llm import bpe, decontamination, exact_dedup, near_dedup, quality
 from playmetrics.llm.common import read_table, staged
@@ -17,23 +18,25 @@ from playmetrics.llm.queries import is_fold, token_digests, tokenizer_file
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are chosen."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose ids are chosen, NULL among them."""
+    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
 
 
 def one_row_each(docs: DataFrame) -> DataFrame:
-    """One row per id.  Rows that repeat an id are rare, so only they are grouped."""
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    """One row per id and text.  Rows that repeat an id, or have none, can't be told apart by it: those
+    with different texts all stay.  They are rare, so only they are grouped."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_id"))
     if repeated.isEmpty():
         return docs
-    return (docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .union(only(docs, repeated).dropDuplicates(["doc_id"])))
+    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
+    return docs.join(repeated, same, "left_anti").union(
+        docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.quality(docs, read_table(spark, sf_dir, "labels"), training=~is_fold("id", 3, 1))
-    return only(docs, scored.filter("predicted = 1"))
+    return quality.good_documents(docs, read_table(spark, sf_dir, "labels"), training=~is_fold("id", 3, 1))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage of a benchmark item."""
-    found = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return only(docs, found.filter("size(hits) = 0"))
+    return decontamination.without_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every write puts its rows in a new folder ``<root>/part=<id>/date=<day>``.  A sm
 file ``<root>/contents/NNNNNN.json`` then says, for each day, which parts hold its rows.
 It appears under its name only when complete, and readers follow the newest one, so a
 write that stops midway changes nothing, and a reader sees each day either as it was or
-as it is now.  A table takes one writer at a time.
+as it is now.  A table takes one writer at a time: of two that overlap, the later one to finish fails.
 
 Rows that are no longer listed stay on disk, as earlier contents files still name them;
 the table's owner may delete parts that the newest one doesn't name.
@@ -88,20 +88,22 @@ class DayTable:
         ignored and listed days without rows end up empty.  ``rows`` may be derived
         from the table itself.
         """
-        contents = self._contents()
+        before = self.current_version()
+        contents = self._contents(before)
         if days is not None:
             days = sorted({int(d) for d in days})
             rows = rows.where(F.col("date").isin(days))
             contents |= {str(d): [] for d in days}
         part, found = self._write(rows)
-        return self._publish(contents | {d: [part] for d in found}, found)
+        return self._publish(contents | {d: [part] for d in found}, found, before + 1)
 
     def append(self, rows: DataFrame) -> Written:
         """Add ``rows`` to their days; rows already there are not touched, repeats are kept."""
-        contents = self._contents()
+        before = self.current_version()
+        contents = self._contents(before)
         part, found = self._write(rows)
-        before = [] if self.seed is None else [_SEED]
-        return self._publish(contents | {d: [*contents.get(d, before), part] for d in found}, found)
+        seed = [] if self.seed is None else [_SEED]
+        return self._publish(contents | {d: [*contents.get(d, seed), part] for d in found}, found, before + 1)
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write a new part; returns its id and the names of its days (at most one per calendar day)."""
@@ -112,8 +114,7 @@ class DayTable:
          .option("compression", self.compression).partitionBy("date").parquet(path))
         return part, [n[5:] for n in files.list_names(self.spark, path) if n.startswith("date=")]
 
-    def _publish(self, contents: dict[str, list[str]], changed: list[str]) -> Written:
-        version = self.current_version() + 1
+    def _publish(self, contents: dict[str, list[str]], changed: list[str], version: int) -> Written:
         files.publish_text(self.spark, f"{self.root}/contents/{version:06d}.json",
                            json.dumps(contents, sort_keys=True))
         return Written(version, sorted(int(d) for d in changed if d != _NO_DAY))

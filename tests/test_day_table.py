@@ -60,3 +60,19 @@ def test_a_published_name_is_never_taken_twice(spark):
     with pytest.raises(FileExistsError):
         files.publish_text(spark, path, "second")
     assert files.read_text(spark, path) == "first"
+
+
+def test_overlapping_writers_lose_no_rows(spark, tmp_path, monkeypatch):
+    schema = "date int, n int"
+    rows = lambda n: spark.createDataFrame([(20260101, n)], schema)
+    first, second = (DayTable(spark, str(tmp_path / "t"), rows(0).schema) for _ in range(2))
+    write = first._write
+
+    def write_while_another_does(df):
+        second.append(rows(2))
+        return write(df)
+
+    monkeypatch.setattr(first, "_write", write_while_another_does)
+    with pytest.raises(FileExistsError):
+        first.append(rows(1))
+    assert [r.n for r in second.read().collect()] == [2]

@@ -548,7 +548,7 @@ def dedup_raw_events(spark: SparkSession, root: str) -> DataFrame:
     from playmetrics.sources.raw_store import write_raw_days as write
     from playmetrics.sources.workspace import job_folder
     target = job_folder(spark, "dedup-raw") + "/raw"
-    write(spark, dedup.distinct_rows(Warehouse(spark, root).raw), target)
+    write(spark, Warehouse(spark, root).raw, target, distinct=True)
     return spark.read.schema(RAW_SCHEMA).parquet(target).select(*RAW_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 from playmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
 from playmetrics.sources.raw_store import write_raw_days
+from playmetrics.streaming import ingest
 
 
 def _log(spark, rows):
@@ -33,3 +34,20 @@ def test_distinct_days_keep_every_different_row_once(spark, tmp_path):
 def test_distinct_days_of_an_empty_log(spark, tmp_path):
     write_raw_days(spark, _log(spark, []), f"{tmp_path}/raw", distinct=True)
     assert spark.read.schema(RAW_SCHEMA).parquet(f"{tmp_path}/raw").count() == 0
+
+
+def test_ingest_writes_days_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "OPEN_DAYS", 2)  # the log has more days than that
+    before = spark.conf.get(ingest.OPEN_FILES)
+    session = ingest.ingest_session(spark)
+    assert session.conf.get(ingest.OPEN_FILES) == "2" and spark.conf.get(ingest.OPEN_FILES) == before
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    log = _log(spark, [(f"u{i % 7}" if i % 5 else None, None, None, None, 1 + i % 6) for i in range(120)])
+    log.coalesce(1).write.parquet(f"{tmp_path}/log")
+    clean, bad = ingest.start_ingest(spark, f"{tmp_path}/log", f"{tmp_path}/clean", f"{tmp_path}/bad",
+                                     f"{tmp_path}/checkpoint")
+    clean.awaitTermination()
+    bad.awaitTermination()
+    back = spark.read.schema(RAW_SCHEMA).parquet(f"{tmp_path}/clean").select(*RAW_COLUMNS)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, log.where("udid IS NOT NULL").collect()))
+    assert spark.read.schema(RAW_SCHEMA).parquet(f"{tmp_path}/bad").count() == 24

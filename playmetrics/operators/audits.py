@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.daykeys import (date_to_key, epoch_ms_to_local_date, filing_key,
                                            key_to_date, month_start_key, week_start_key)
-from playmetrics.operators.dedup import first_per
+from playmetrics.operators.dedup import first_per, row_digest
 from playmetrics.schema import ACTIVITY, DIMS, INSTALL, USER
 
 _count = lambda: F.count(F.lit(1)).cast("long")
@@ -23,11 +23,11 @@ def late_event_audit(raw: DataFrame, zone: str) -> DataFrame:
 def row_counts(raw: DataFrame) -> DataFrame:
     """Rows and distinct rows per filing day.
 
-    Exact repeats are collapsed with a partial (map-side) aggregate over all
-    columns, so only one row per distinct value crosses the shuffle.
+    Rows are told apart by the digest of all their columns, so the shuffle and the
+    tasks' memory hold a few bytes for each row, however wide the log is.
     """
-    per_value = raw.groupBy(*raw.columns).agg(_count().alias("_n"))
-    return (per_value.groupBy(filing_key().alias("date"))
+    per_value = raw.groupBy(filing_key().alias("date"), row_digest(raw.columns)).agg(_count().alias("_n"))
+    return (per_value.groupBy("date")
             .agg(F.sum("_n").cast("long").alias("rows"), _count().alias("distinct_rows"))
             .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.daykeys import month_start_key, week_start_key
@@ -80,6 +80,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, equal only for rows equal in every column (NULL equals NULL).
+
+    Each value stands with its column's number and its length; NULLs are left out.
+    """
+    values = [F.concat(F.lit(f"{i}:"), F.octet_length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string"))
+              for i, c in enumerate(columns)]
+    return F.unhex(F.sha2(F.concat_ws("", *values), 256)).alias("row_digest")
+
+
 def dedup_by_columns(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``, chosen by ``order`` ascending, NULLs last."""
     return first_per(df, keys, order)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+from playmetrics.operators.audits import row_counts
 from playmetrics.schema import RAW_COLUMNS, RAW_SCHEMA
 from playmetrics.sources.raw_store import write_raw_days
 from playmetrics.streaming import ingest
@@ -21,6 +22,15 @@ ALIKE = [("u", "c", "a", None, 1), ("u", "c", None, "a", 1), ("u", "c", "", "a",
          ("u", "c", "1:a", None, 1), ("u", "c", None, None, 1), ("uc", "", None, None, 1), (None, "uc", None, None, 1)]
 
 
+def test_row_counts_tell_all_values_apart_but_shuffle_only_digests(spark, capsys):
+    found = row_counts(_log(spark, [*ALIKE, *ALIKE[:3], ("u", "c", "a", None, 2)]))
+    assert sorted(map(tuple, found.collect())) == [(20260301, 11, 8, 3), (20260302, 1, 1, 0)]
+    capsys.readouterr()
+    found.explain()
+    keys = re.findall(r"hashpartitioning\((.*)", capsys.readouterr().out)
+    assert keys and not any("udid" in k for k in keys)
+
+
 def test_distinct_days_keep_every_different_row_once(spark, tmp_path):
     many = [(f"u{i % 300}", None, None, None, 2) for i in range(900)]
     log = _log(spark, [*ALIKE, *ALIKE, *many]).repartition(3)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from playmetrics.sources.workspace import job_folder
 
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of a staged write: free its shuffle files at once; hand rows to Python in small batches, which both
+#: the executor and its Python worker hold.
+STAGING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+           "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,12 +43,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in STAGING}
+    for key, value in STAGING.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.common import id_and_text, in_batches, rows_of
+from playmetrics.llm.common import id_and_text, in_batches, release_memory, rows_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NODE_BYTES = 400  # what a node costs besides its text
@@ -177,6 +177,7 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             if trie.total > memory:
                 yield from in_batches(found(trie), local)
         yield from in_batches(found(trie), local)
+        release_memory()
 
     def own(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PatriciaTrie(memory)
@@ -185,6 +186,7 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             trie.add(text, ((-points, ident is None, ident), digest, copies))
         yield from in_batches(((digest.hex(), rank[2], copies)
                                for _, (rank, digest, copies) in trie.items()), owned)
+        release_memory()
 
     owners = (texts.mapInArrow(merge_copies, "length long, content_hash long, content binary, "
                                f"digest binary, points long, id {kind}, copies long")

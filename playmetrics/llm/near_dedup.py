@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from playmetrics.llm.common import id_and_text, staged
+from playmetrics.llm.common import id_and_text, release_memory, staged
 from playmetrics.llm.components import components
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -86,6 +86,7 @@ def _sets(texts: DataFrame, limit: int | None) -> DataFrame:
                      pa.array(list(map(len, sets)), pa.int64()),
                      pa.ListArray.from_arrays(ends, pa.array(np.concatenate(held)))],
                     names=["id", "set", "n", "shingles"])
+        release_memory()
 
     return texts.mapInArrow(run, f"id {kind}, set binary, n long, shingles array<long>")
 
@@ -108,6 +109,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             good = [similar(x[i].values.to_numpy(), y[i].values.to_numpy())
                     for i in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+        release_memory()
 
     return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a binary, b binary")
 
